@@ -1,0 +1,16 @@
+"""Ship worker-side Python with the task instead of requiring the package on executors.
+
+The in-task graph solvers run inside ``applyInPandas``.  Registering their
+modules for pickling by value means executors only need numpy and pandas, not
+an installed copy of this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

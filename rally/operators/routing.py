@@ -1,0 +1,62 @@
+"""Route keyed graphs by size: small ones to one in-task solve, large ones to a distributed loop.
+
+Many analyses run an iterative algorithm on thousands of tiny graphs (one per
+event or edition).  A distributed loop pays a Spark job per round for all of
+them together; a graph whose vertices plus edges stay under a fixed bound can
+instead be solved inside one task with numpy, all such graphs in parallel in a
+single grouped pass.  A graph above the bound never goes to one task: it takes
+the distributed path.  The bound is a constant, so no task ever holds more than
+that many rows of one graph, whatever the data size or skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+GROUP = "__graph__"
+
+# Largest graph (vertices + edges) solved inside one task.
+DEFAULT_LOCAL_LIMIT = 1_000_000
+
+
+def tag_rows(vertices: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One table of ``(*keys, kind, a, b)``: vertices as ``kind=0, a=id``, edges as ``kind=1, a=src, b=dst``."""
+    k = list(keys)
+    v = vertices.select(*k, F.lit(0).alias("kind"), F.col("id").alias("a"), F.lit(None).cast(vertices.schema["id"].dataType).alias("b"))
+    e = edges.select(*k, F.lit(1).alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"))
+    return v.unionByName(e)
+
+
+def split_by_size(
+    vertices: DataFrame, edges: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, bool]:
+    """Split graphs into (small vertices, small edges, big vertices, big edges, any_big).
+
+    Graph sizes are counted with a partial aggregation; the size table is one
+    row per graph.
+    """
+    k = list(keys)
+    if not k:
+        n = vertices.count() + edges.count()
+        if n <= limit:
+            empty_v = vertices.limit(0)
+            empty_e = edges.limit(0)
+            return vertices, edges, empty_v, empty_e, False
+        return vertices.limit(0), edges.limit(0), vertices, edges, True
+    sizes = (
+        vertices.select(*k).unionByName(edges.select(*k))
+        .groupBy(*k)
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    big = sizes.where(F.col("__n") > limit).select(*k).checkpoint(eager=True)
+    any_big = big.limit(1).count() > 0
+    if not any_big:
+        return vertices, edges, vertices.limit(0), edges.limit(0), False
+    sv = vertices.join(big, k, "left_anti")
+    se = edges.join(big, k, "left_anti")
+    bv = vertices.join(big, k, "left_semi")
+    be = edges.join(big, k, "left_semi")
+    return sv, se, bv, be, True
