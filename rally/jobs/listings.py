@@ -128,20 +128,40 @@ def gbt_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_home(spark: SparkSession, data_dir: str, out_root: str | None) -> str:
-    key = hashlib.sha1(table_path(data_dir, "listings").encode()).hexdigest()[:12]
+    """Where tuning runs for one input are kept: keyed by the input's path, size and modification time."""
+    src = table_path(data_dir, "listings")
+    hpath, fs = _hadoop_path(spark, src)
+    summary = fs.getContentSummary(hpath)
+    stamp = max(int(st.getModificationTime()) for st in fs.listStatus(hpath))
+    key = hashlib.sha1(f"{src}|{summary.getLength()}|{stamp}".encode()).hexdigest()[:16]
     return f"{(out_root or output_root(spark)).rstrip('/')}/price_model/{key}"
 
 
-def _tune(spark: SparkSession, data_dir: str, out_root: str | None = None):
-    s = write_table(_split(spark, data_dir), "listing_split", out_root)
-    train = _train(s)
-    result = pm.cross_validate(train)
-    home = _model_home(spark, data_dir, out_root)
+def _keep(spark: SparkSession, result: pm.TuningResult, test_rmse: float | None, home: str) -> str:
     path = table_location("run", spark, home)
     result.model.write().save(f"{path}/model")
-    grid = write_table(pm.grid_table(spark, result), "cv_grid", path)
+    write_table(pm.grid_table(spark, result), "cv_grid", path)
+    g = result.grid[result.best_index]
+    spark.createDataFrame(
+        [(int(g["maxIter"]), int(g["maxDepth"]), float(g["stepSize"]), float(result.mean_rmse[result.best_index]),
+          None if test_rmse is None else float(test_rmse))],
+        "max_iter int, max_depth int, step_size double, cv_rmse double, test_rmse double",
+    ).write.parquet(f"{path}/best")
     spark.createDataFrame([("kept",)], "status string").write.parquet(f"{path}/{KEPT_MARKER}")
-    return s, result, path, grid
+    return path
+
+
+def _tune(spark: SparkSession, data_dir: str, out_root: str | None = None, reuse: bool = True) -> str:
+    """Tune, refit and keep the best model for this input; reuse a kept run of the same input."""
+    if reuse:
+        kept = _latest_kept(spark, data_dir, out_root)
+        if kept is not None:
+            return kept
+    s = write_table(_split(spark, data_dir), "listing_split", out_root)
+    result = pm.cross_validate(_train(s))
+    test = s.where(F.col(pm.FOLD) == "test")
+    test_rmse = pm.rmse(pm.predict(result.model, test), pm.LABEL, "prediction").first()[0]
+    return _keep(spark, result, test_rmse, _model_home(spark, data_dir, out_root))
 
 
 def _latest_kept(spark: SparkSession, data_dir: str, out_root: str | None) -> str | None:
@@ -157,29 +177,24 @@ def _latest_kept(spark: SparkSession, data_dir: str, out_root: str | None) -> st
 
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean 3-fold log-price RMSE of each of the eight grid points."""
-    _, _, _, grid = _tune(spark, data_dir)
-    return grid
+    """Mean 3-fold log-price RMSE of each of the eight grid points (from the kept tuning run)."""
+    path = _tune(spark, data_dir)
+    return spark.read.parquet(_only_child(spark, f"{path}/cv_grid"))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best grid point refitted on all training rows, with its test RMSE; the model is kept."""
-    s, result, path, _ = _tune(spark, data_dir)
-    g = result.grid[result.best_index]
-    test = s.where(F.col(pm.FOLD) == "test")
-    test_rmse = pm.rmse(pm.predict(result.model, test), pm.LABEL, "prediction").first()[0]
-    return spark.createDataFrame(
-        [(int(g["maxIter"]), int(g["maxDepth"]), float(g["stepSize"]), float(result.mean_rmse[result.best_index]),
-          float(test_rmse) if test_rmse is not None else None)],
-        "max_iter int, max_depth int, step_size double, cv_rmse double, test_rmse double",
-    )
+    return spark.read.parquet(f"{_tune(spark, data_dir)}/best")
+
+
+def _only_child(spark: SparkSession, folder: str) -> str:
+    hpath, fs = _hadoop_path(spark, folder)
+    return str(sorted(str(st.getPath()) for st in fs.listStatus(hpath))[-1])
 
 
 def score_listings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Price every cleaned listing with the kept best model (tuning one first if none is kept)."""
-    path = model_path or _latest_kept(spark, data_dir, None)
-    if path is None:
-        _, _, path, _ = _tune(spark, data_dir)
+    path = model_path or _tune(spark, data_dir)
     model = PipelineModel.load(f"{path}/model")
     scored = pm.predict(model, _clean(spark, data_dir))
     out = scored.select(
@@ -201,11 +216,6 @@ def listing_price_model(spark: SparkSession, data_dir: str, out_root: str | None
     clean = write_table(plan.clean_listings(raw, p95), "clean_listings", out_root)
     s = write_table(pm.split(clean), "listing_split", out_root)
     result = pm.cross_validate(_train(s))
-    home = _model_home(spark, data_dir, out_root)
-    path = table_location("run", spark, home)
-    result.model.write().save(f"{path}/model")
-    write_table(pm.grid_table(spark, result), "cv_grid", path)
-    spark.createDataFrame([("kept",)], "status string").write.parquet(f"{path}/{KEPT_MARKER}")
     test = s.where(F.col(pm.FOLD) == "test")
     preds = write_table(
         pm.predict(result.model, test).select(
@@ -221,4 +231,5 @@ def listing_price_model(spark: SparkSession, data_dir: str, out_root: str | None
         F.avg(F.abs(F.col("price") - F.col("predicted_price"))).alias("test_mae_price"),
     )
     write_table(metrics, "listing_model_metrics", out_root)
+    _keep(spark, result, metrics.first()["test_rmse_log"], _model_home(spark, data_dir, out_root))
     return preds.select("listing_id", "price", "predicted_price")

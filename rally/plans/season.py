@@ -83,14 +83,7 @@ def enrich_matches(raw_matches: DataFrame, raw_tournaments: DataFrame) -> DataFr
     No match is dropped; tournament and ground are null without an edition.
     Keeps ``tourn_id`` after the ten edge columns for edition-level analyses.
     """
-    t = raw_tournaments.select(
-        "tourn_id",
-        F.col("tourn_start_year").alias("tourn_year"),
-        F.col("tourn_name").alias("tournament"),
-        "tourn_ground",
-    )
-    m = distinct_matches(raw_matches).join(t, ["tourn_id", "tourn_year"], "left")
-    return _edge_select(m, "tourn_year")
+    return edges_from(distinct_matches(raw_matches), raw_tournaments)
 
 
 def enrich_matches_by_id(raw_matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
@@ -112,19 +105,20 @@ def enrich_matches_by_id(raw_matches: DataFrame, raw_tournaments: DataFrame) ->
 PROBLEMS = ("missing_player", "self_match", "missing_edition", "unknown_player", "unknown_edition")
 
 
-def validate_matches(raw_matches: DataFrame, raw_players: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
-    """First failing rule per distinct match, or null when the match is clean.
+def with_problem(matches: DataFrame, raw_players: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+    """Add ``problem``: the first failing rule of each match, or null when the match is clean.
 
     Rules in order: a null player, winner equal to loser, a null event or
-    season, a player id absent from the players, no edition for event and season.
+    season, a player id absent from the players, no edition for event and
+    season.  Works on batch and streaming match tables alike (the players and
+    tournaments are static lookups).
     """
-    m = distinct_matches(raw_matches).select("match_id", "tourn_id", "tourn_year", "winner_id", "loser_id")
     ids = player_ids(raw_players)
     editions = raw_tournaments.select(
         "tourn_id", F.col("tourn_start_year").alias("tourn_year"), F.lit(True).alias("has_edition")
     ).dropDuplicates(["tourn_id", "tourn_year"])
     flagged = (
-        m.join(ids.select(F.col("id").alias("winner_id"), F.lit(True).alias("w_known")), "winner_id", "left")
+        matches.join(ids.select(F.col("id").alias("winner_id"), F.lit(True).alias("w_known")), "winner_id", "left")
         .join(ids.select(F.col("id").alias("loser_id"), F.lit(True).alias("l_known")), "loser_id", "left")
         .join(editions, ["tourn_id", "tourn_year"], "left")
     )
@@ -135,7 +129,24 @@ def validate_matches(raw_matches: DataFrame, raw_players: DataFrame, raw_tournam
         .when(F.col("w_known").isNull() | F.col("l_known").isNull(), F.lit("unknown_player"))
         .when(F.col("has_edition").isNull(), F.lit("unknown_edition"))
     )
-    return flagged.select("match_id", problem.alias("problem"))
+    return flagged.withColumn("problem", problem).drop("w_known", "l_known", "has_edition")
+
+
+def validate_matches(raw_matches: DataFrame, raw_players: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+    """First failing rule per distinct match (see :func:`with_problem`)."""
+    m = distinct_matches(raw_matches).select("match_id", "tourn_id", "tourn_year", "winner_id", "loser_id")
+    return with_problem(m, raw_players, raw_tournaments).select("match_id", "problem")
+
+
+def edges_from(matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+    """Edge rows for already de-duplicated matches, joined to editions by event and season."""
+    t = raw_tournaments.select(
+        "tourn_id",
+        F.col("tourn_start_year").alias("tourn_year"),
+        F.col("tourn_name").alias("tournament"),
+        "tourn_ground",
+    )
+    return _edge_select(matches.join(t, ["tourn_id", "tourn_year"], "left"), "tourn_year")
 
 
 # -- graph-wide figures ----------------------------------------------------------

@@ -20,20 +20,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``).  A machine-local fallback would break on a cluster,
-    so a missing setting is an error rather than a silent temporary folder.
+    ``setCheckpointDir``).  When neither is set, a ``_checkpoints`` folder under
+    :func:`output_root` is used: like the warehouse, it is shared storage on a
+    cluster, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    # unset: fall back to a folder under the output root (the warehouse by default), never a local temp dir
+    sc.setCheckpointDir(conf or f"{output_root(spark)}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
