@@ -47,8 +47,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark, data_dir) -> DataFrame:
+    """The cleaned table, materialized once (it is read several times by every caller)."""
     raw = _raw(spark, data_dir)
-    return plan.clean_listings(raw, plan.threshold_value(raw))
+    return plan.clean_listings(raw, plan.threshold_value(raw)).checkpoint(eager=True)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -83,7 +83,8 @@ def named_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(spark, data_dir):
-    return plan.group_stage(_edges(spark, data_dir), _tournaments(spark, data_dir))
+    """Group-stage matches, materialized once (read by several steps of each caller)."""
+    return plan.group_stage(_edges(spark, data_dir), _tournaments(spark, data_dir)).checkpoint(eager=True)
 
 
 def group_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ def top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest PageRanks in the major subgraph, winner-to-loser edges."""
-    return plan.top_pagerank(major_subgraph(spark, data_dir), load_players(spark, data_dir), tol=SEASON_TOL)
+    players = load_players(spark, data_dir).checkpoint(eager=True)
+    return plan.top_pagerank(major_subgraph(spark, data_dir), players, tol=SEASON_TOL)
 
 
 def world_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

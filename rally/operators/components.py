@@ -146,6 +146,9 @@ def connected_components(
         e = e.join(verts.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
         e = e.join(verts.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi")
 
+    # the graph is read several times below (sizes, routing, solving): materialize it once
+    verts = verts.checkpoint(eager=True)
+    e = e.checkpoint(eager=True)
     sv, se, bv, be, any_big = split_by_size(verts, e, k, local_limit)
     id_field = verts.schema["id"]
     schema = T.StructType(
