@@ -74,7 +74,10 @@ def tournament_results(
     spark: SparkSession, data_dir: str, tournament: str = DEFAULT_TOURNAMENT, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """All matches of one edition with winner and loser names, by round."""
-    return plan.tournament_results(_edges(spark, data_dir), load_players(spark, data_dir), tournament, year)
+    # rows sharing a match id are copies, so the season filter may run before de-duplication
+    matches = _matches(spark, data_dir).where(F.col("tourn_year") == year)
+    edges = plan.enrich_matches(matches, _tournaments(spark, data_dir))
+    return plan.tournament_results(edges, load_players(spark, data_dir), tournament, year)
 
 
 def named_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,34 +38,38 @@ CLEAN_COLUMNS = [
 ]
 
 
-def distinct_listings(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates(["id"])
+def distinct_listings(raw: DataFrame, *cols: str) -> DataFrame:
+    """One row per listing id (repeated rows are exact copies), keeping ``cols`` or every column."""
+    return (raw.select("id", *cols) if cols else raw).distinct()
 
 
 def parsed(raw: DataFrame) -> DataFrame:
-    """Typed view of raw rows (not de-duplicated): price and the three integer-text columns read leniently."""
-    return raw.withColumns(
-        {
-            "listing_id": F.col("id"),
-            "price_text": F.col("price"),
-            "price": parse_money("price"),
-            "minimum_nights": int_or_null("minimum_nights"),
-            "number_of_reviews": int_or_null("number_of_reviews"),
-            "calculated_host_listings_count": decimal_or_null("calculated_host_listings_count"),
-        }
-    )
+    """Typed view of raw rows (not de-duplicated): price and the integer-text columns read leniently.
+
+    Only the columns present are converted, so callers may project first.
+    """
+    readers = {
+        "price": parse_money,
+        "minimum_nights": int_or_null,
+        "number_of_reviews": int_or_null,
+        "calculated_host_listings_count": decimal_or_null,
+    }
+    conv = {"listing_id": F.col("id")}
+    if "price" in raw.columns:
+        conv["price_text"] = F.col("price")
+    conv.update({c: fn(c) for c, fn in readers.items() if c in raw.columns})
+    return raw.withColumns(conv)
 
 
 def parse_prices(raw: DataFrame) -> DataFrame:
     """Price text and its parsed value, one row per listing."""
-    return parsed(distinct_listings(raw)).select("listing_id", "price_text", "price")
+    return parsed(distinct_listings(raw, "price")).select("listing_id", "price_text", "price")
 
 
 def cast_numerics(raw: DataFrame) -> DataFrame:
     """The integer-text columns read leniently, one row per listing."""
-    return parsed(distinct_listings(raw)).select(
-        "listing_id", "minimum_nights", "number_of_reviews", "calculated_host_listings_count"
-    )
+    cols = ("minimum_nights", "number_of_reviews", "calculated_host_listings_count")
+    return parsed(distinct_listings(raw, "price", *cols)).select("listing_id", *cols)
 
 
 def describe_listings(raw: DataFrame) -> DataFrame:
@@ -120,7 +124,8 @@ def clean_listings(raw: DataFrame, p95: float | None, nights_cap: int = NIGHTS_C
 
 def validate_listings(raw: DataFrame, p95: float | None) -> DataFrame:
     """First reason each listing is left out of the modelling table, or null when it is kept."""
-    d = parsed(distinct_listings(raw))
+    d = parsed(distinct_listings(raw, "neighbourhood", "room_type", "price", "minimum_nights",
+                                 "number_of_reviews", "calculated_host_listings_count"))
     over = F.lit(True) if p95 is None else (F.col("price") > F.lit(p95))
     problem = (
         F.when(F.col("neighbourhood").isNull() | F.col("room_type").isNull(), F.lit("no_category"))
@@ -147,7 +152,10 @@ def neighbourhood_price_stats(clean: DataFrame) -> DataFrame:
 
 def host_portfolio(raw: DataFrame) -> DataFrame:
     """Per host: listings, distinct neighbourhoods and the largest stated listing count."""
-    d = parsed(distinct_listings(raw)).where(F.col("host_id").isNotNull())
+    d = parsed(
+        distinct_listings(raw.where(F.col("host_id").isNotNull()), "host_id", "neighbourhood", "price",
+                          "minimum_nights", "number_of_reviews", "calculated_host_listings_count")
+    )
     return d.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),
         F.countDistinct("neighbourhood").alias("neighbourhoods"),

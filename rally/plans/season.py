@@ -29,8 +29,13 @@ MAJOR_TYPES = ("Grand Slam", "Masters 1000", "Tour 500")
 
 # -- preparation ---------------------------------------------------------------
 def prepare_players(raw: DataFrame) -> DataFrame:
-    """One row per player: id, full name (null if a part is null), parsed birth date, birthplace, hand."""
-    return raw.dropDuplicates(["player_id"]).select(
+    """One row per player: id, full name (null if a part is null), parsed birth date, birthplace, hand.
+
+    Rows sharing a player id are exact copies, so a projected ``distinct`` (a
+    hash aggregation over only the needed columns) removes them.
+    """
+    cols = ["player_id", "first_name", "last_name", "birthdate", "birthplace", "handedness"]
+    return raw.select(*cols).distinct().select(
         F.col("player_id").alias("id"),
         concat_strict(["first_name", "last_name"], " ").alias("name"),
         dotted_date("birthdate").alias("birthdate"),
@@ -56,9 +61,15 @@ def prepare_tournaments(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_matches(raw: DataFrame) -> DataFrame:
-    """One row per match id (repeated rows are copies)."""
-    return raw.dropDuplicates(["match_id"])
+def distinct_matches(raw: DataFrame, *cols: str) -> DataFrame:
+    """One row per match id, keeping ``cols`` (all columns when none are named).
+
+    Repeated rows are exact copies, so ``distinct`` over the projected columns
+    equals de-duplication by id; it prunes columns before the shuffle and runs
+    as a hash aggregation with map-side combining.  Filters on any column may
+    be applied before it for the same reason.
+    """
+    return (raw.select("match_id", *cols) if cols else raw).distinct()
 
 
 def _edge_select(m: DataFrame, year_col: str) -> DataFrame:
@@ -134,7 +145,7 @@ def with_problem(matches: DataFrame, raw_players: DataFrame, raw_tournaments: Da
 
 def validate_matches(raw_matches: DataFrame, raw_players: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
     """First failing rule per distinct match (see :func:`with_problem`)."""
-    m = distinct_matches(raw_matches).select("match_id", "tourn_id", "tourn_year", "winner_id", "loser_id")
+    m = distinct_matches(raw_matches, "tourn_id", "tourn_year", "winner_id", "loser_id")
     return with_problem(m, raw_players, raw_tournaments).select("match_id", "problem")
 
 
@@ -177,7 +188,7 @@ def _sides(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def win_loss_record(raw_matches: DataFrame, raw_players: DataFrame) -> DataFrame:
     """Wins, losses and matches of every known player over all distinct matches, zeros included."""
-    sides = _sides(distinct_matches(raw_matches)).where(F.col("player_id").isNotNull())
+    sides = _sides(distinct_matches(raw_matches, "winner_id", "loser_id")).where(F.col("player_id").isNotNull())
     agg = sides.groupBy(F.col("player_id").alias("id")).agg(
         F.sum("w").cast("long").alias("wins"), F.sum("l").cast("long").alias("losses")
     )
@@ -187,7 +198,7 @@ def win_loss_record(raw_matches: DataFrame, raw_players: DataFrame) -> DataFrame
 
 def season_standings(raw_matches: DataFrame) -> DataFrame:
     """Wins and losses per season and player (unknown ids count, null ids do not)."""
-    m = distinct_matches(raw_matches).where(F.col("tourn_year").isNotNull())
+    m = distinct_matches(raw_matches.where(F.col("tourn_year").isNotNull()), "tourn_year", "winner_id", "loser_id")
     sides = _sides(m, ["tourn_year"]).where(F.col("player_id").isNotNull())
     return sides.groupBy(F.col("tourn_year").alias("year"), "player_id").agg(
         F.sum("w").cast("long").alias("wins"), F.sum("l").cast("long").alias("losses")
@@ -196,8 +207,12 @@ def season_standings(raw_matches: DataFrame) -> DataFrame:
 
 def rematch_pairs(raw_matches: DataFrame) -> DataFrame:
     """Unordered pairs that met at least twice, with each side's wins."""
-    m = distinct_matches(raw_matches).where(
-        F.col("winner_id").isNotNull() & F.col("loser_id").isNotNull() & (F.col("winner_id") != F.col("loser_id"))
+    m = distinct_matches(
+        raw_matches.where(
+            F.col("winner_id").isNotNull() & F.col("loser_id").isNotNull() & (F.col("winner_id") != F.col("loser_id"))
+        ),
+        "winner_id",
+        "loser_id",
     )
     a = F.least("winner_id", "loser_id")
     pairs = m.groupBy(a.alias("player_a"), F.greatest("winner_id", "loser_id").alias("player_b")).agg(
@@ -238,7 +253,7 @@ def approx_active_players(raw_matches: DataFrame, rsd: float = 0.01) -> DataFram
 
 def _known_distinct_pairs(raw_matches: DataFrame, raw_players: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ids = player_ids(raw_players)
-    m = distinct_matches(raw_matches).where(F.col("winner_id") != F.col("loser_id"))
+    m = distinct_matches(raw_matches.where(F.col("winner_id") != F.col("loser_id")), "tourn_year", "winner_id", "loser_id")
     m = m.join(ids.withColumnRenamed("id", "winner_id"), "winner_id", "left_semi")
     m = m.join(ids.withColumnRenamed("id", "loser_id"), "loser_id", "left_semi")
     return m
@@ -262,7 +277,9 @@ def season_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float =
 def world_components(raw_matches: DataFrame, raw_players: DataFrame) -> DataFrame:
     """Components of the full match graph; every player is a vertex, isolated ones included."""
     ids = player_ids(raw_players)
-    m = distinct_matches(raw_matches).select(F.col("winner_id").alias("src"), F.col("loser_id").alias("dst"))
+    m = distinct_matches(raw_matches, "winner_id", "loser_id").select(
+        F.col("winner_id").alias("src"), F.col("loser_id").alias("dst")
+    )
     return connected_components(ids, m)
 
 
