@@ -35,24 +35,33 @@ def _edges(spark, data_dir):
     return plan.enrich_matches(_matches(spark, data_dir), _tournaments(spark, data_dir))
 
 
-def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean player table: full names, parsed birth dates, one row per player."""
-    return plan.prepare_players(_players(spark, data_dir))
+def load_players(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Clean player table (full names, parsed birth dates, one row per player), written and read back."""
+    return write_table(plan.prepare_players(_players(spark, data_dir)), "players", out_root)
+
 
+def load_tournaments(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Tournament editions, renamed and typed, written and read back."""
+    return write_table(plan.prepare_tournaments(_tournaments(spark, data_dir)), "tournaments", out_root)
 
-def load_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tournament editions, renamed and typed."""
-    return plan.prepare_tournaments(_tournaments(spark, data_dir))
 
+def validate_match_scores(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """First problem of every distinct match (null when clean).
 
-def validate_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First problem of every distinct match (null when clean)."""
-    return plan.validate_matches(_matches(spark, data_dir), _players(spark, data_dir), _tournaments(spark, data_dir))
+    Writes the clean matches to one table and the others, with their problem,
+    to a quarantine table.
+    """
+    raw = _matches(spark, data_dir)
+    checked = plan.with_problem(plan.distinct_matches(raw), _players(spark, data_dir), _tournaments(spark, data_dir))
+    checked = write_table(checked, "match_checks", out_root)
+    write_table(checked.where(F.col("problem").isNull()).drop("problem"), "clean_matches", out_root)
+    write_table(checked.where(F.col("problem").isNotNull()), "match_quarantine", out_root)
+    return checked.select("match_id", "problem")
 
 
-def enrich_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winner-to-loser edge table, joined to editions by event and season."""
-    return _edges(spark, data_dir).select(*plan.EDGE_COLUMNS)
+def enrich_matches(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The winner-to-loser edge table, joined to editions by event and season; written and read back."""
+    return write_table(_edges(spark, data_dir).select(*plan.EDGE_COLUMNS), "match_edges", out_root)
 
 
 def enrich_matches_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +79,10 @@ def season_tournaments(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
     return plan.season_tournaments(_matches(spark, data_dir), _tournaments(spark, data_dir), year)
 
 
+def _load_players(spark, data_dir):
+    return plan.prepare_players(_players(spark, data_dir))
+
+
 def tournament_results(
     spark: SparkSession, data_dir: str, tournament: str = DEFAULT_TOURNAMENT, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -77,12 +90,12 @@ def tournament_results(
     # rows sharing a match id are copies, so the season filter may run before de-duplication
     matches = _matches(spark, data_dir).where(F.col("tourn_year") == year)
     edges = plan.enrich_matches(matches, _tournaments(spark, data_dir))
-    return plan.tournament_results(edges, load_players(spark, data_dir), tournament, year)
+    return plan.tournament_results(edges, _load_players(spark, data_dir), tournament, year)
 
 
 def named_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match between known players, with edition and names."""
-    return plan.named_results(_edges(spark, data_dir), load_players(spark, data_dir))
+    return plan.named_results(_edges(spark, data_dir), _load_players(spark, data_dir))
 
 
 def _stage(spark, data_dir):
@@ -97,17 +110,17 @@ def group_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_stage_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players and matches of each finale's group stage."""
-    return plan.group_stage_size(_stage(spark, data_dir), load_players(spark, data_dir))
+    return plan.group_stage_size(_stage(spark, data_dir), _load_players(spark, data_dir))
 
 
 def detect_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round-robin groups of every finale, as connected components."""
-    return plan.detect_groups(_stage(spark, data_dir), load_players(spark, data_dir))
+    return plan.detect_groups(_stage(spark, data_dir), _load_players(spark, data_dir))
 
 
 def group_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top two of each finale group by group-stage wins."""
-    return plan.group_qualifiers(_stage(spark, data_dir), load_players(spark, data_dir))
+    return plan.group_qualifiers(_stage(spark, data_dir), _load_players(spark, data_dir))
 
 
 def major_subgraph(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -122,17 +135,17 @@ def major_subgraph_by_type(spark: SparkSession, data_dir: str, year: int = DEFAU
 
 def major_subgraph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players and matches of the name-matched major subgraph."""
-    return plan.subgraph_size(major_subgraph(spark, data_dir), load_players(spark, data_dir))
+    return plan.subgraph_size(major_subgraph(spark, data_dir), _load_players(spark, data_dir))
 
 
 def top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten players with most wins in the name-matched major subgraph."""
-    return plan.top_winners(major_subgraph(spark, data_dir), load_players(spark, data_dir))
+    return plan.top_winners(major_subgraph(spark, data_dir), _load_players(spark, data_dir))
 
 
 def top_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest PageRanks in the major subgraph, winner-to-loser edges."""
-    players = load_players(spark, data_dir).checkpoint(eager=True)
+    players = _load_players(spark, data_dir).checkpoint(eager=True)
     return plan.top_pagerank(major_subgraph(spark, data_dir), players, tol=SEASON_TOL)
 
 

@@ -1,7 +1,7 @@
-"""Session-level settings the jobs rely on: shared folders and run-scoped scratch space.
+"""Session-level settings the jobs rely on: the shared checkpoint folder and the output root.
 
-Iterative graph algorithms cut their lineage by writing each round to the shared
-folder named by ``spark.checkpoint.dir``.  Jobs that must keep a table (cleaned
+Iterative graph algorithms cut their lineage with reliable checkpoints in the
+shared folder named by ``spark.checkpoint.dir``.  Jobs that must keep a table (cleaned
 listings, quarantines, fitted models) write under an output root.  Nothing here
 ever removes a folder it did not create in the same run.
 """
@@ -66,31 +66,3 @@ def _hadoop_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-class ScratchSpace:
-    """A run-scoped folder under the checkpoint root for per-round tables.
-
-    The folder is created fresh for this run and removed on exit; it is the only
-    thing this class ever deletes.
-    """
-
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
-        self.path = f"{checkpoint_root(spark).rstrip('/')}/rally-{label}-{run_id()}"
-        self._counter = 0
-
-    def next_path(self, name: str) -> str:
-        self._counter += 1
-        return f"{self.path}/{self._counter:05d}-{name}"
-
-    def close(self) -> None:
-        hpath, fs = _hadoop_path(self.spark, self.path)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
-
-    def __enter__(self) -> "ScratchSpace":
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.close()
