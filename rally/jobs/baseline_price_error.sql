@@ -1,4 +1,4 @@
--- baseline_price_error: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- baseline_price_error: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH s AS (
 SELECT c.*, CASE WHEN (('0x' || substr(md5(CAST(listing_id AS VARCHAR)), 1, 8))::UBIGINT % 10) IN (0, 1)
                  THEN 'test' ELSE 'train' END AS fold

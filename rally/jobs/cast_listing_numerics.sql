@@ -1,4 +1,4 @@
--- cast_listing_numerics: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- cast_listing_numerics: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 SELECT listing_id, nights_num AS minimum_nights, reviews_num AS number_of_reviews,
        hosts_num AS calculated_host_listings_count FROM (
 SELECT l.*, l.id AS listing_id, l.price AS price_text,

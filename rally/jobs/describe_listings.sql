@@ -1,4 +1,4 @@
--- describe_listings: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- describe_listings: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH r AS (
 SELECT CASE WHEN regexp_matches(trim(regexp_replace(price, '[$,]', '', 'g')), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(trim(regexp_replace(price, '[$,]', '', 'g')) AS DOUBLE) END AS price,
   CAST(TRY_CAST(trunc(CASE WHEN regexp_matches(trim(number_of_reviews), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(trim(number_of_reviews) AS DOUBLE) END) AS INTEGER) AS DOUBLE) AS number_of_reviews, reviews_per_month,

@@ -1,4 +1,4 @@
--- detect_groups: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- detect_groups: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH RECURSIVE s AS (
 WITH ed AS (SELECT DISTINCT tourn_id, tourn_start_year AS year FROM tournaments WHERE tourn_type = 'Tour Finals'),
 m AS (SELECT e.*, coalesce(regexp_matches(e.round, '(?i)(round robin|rr|group)'), false) AS gs

@@ -1,4 +1,4 @@
--- enrich_matches: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- enrich_matches: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 SELECT match_id, src, dst, tournament, year, round, round_order, score, tourn_ground, start_date FROM (
 SELECT m.match_id, m.winner_id AS src, m.loser_id AS dst, t.tourn_name AS tournament, m.tourn_year AS year,
   m.tourn_round AS round, m.tourn_round_order AS round_order, m.match_score AS score, t.tourn_ground,

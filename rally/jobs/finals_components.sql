@@ -1,4 +1,4 @@
--- finals_components: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- finals_components: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH RECURSIVE e AS (
   SELECT src, dst FROM finals_matches
   WHERE src IN (SELECT id FROM finals_players) AND dst IN (SELECT id FROM finals_players)),

@@ -1,4 +1,4 @@
--- finals_group_components: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- finals_group_components: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH RECURSIVE e AS (
   SELECT event_id, src, dst FROM finals_matches
   WHERE match_type IN ('G1', 'G2')

@@ -1,4 +1,4 @@
--- finals_pagerank: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- finals_pagerank: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH RECURSIVE e AS (
   SELECT dst AS src, src AS dst FROM finals_matches
   WHERE src IN (SELECT id FROM finals_players) AND dst IN (SELECT id FROM finals_players)),

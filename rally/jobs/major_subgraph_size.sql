@@ -1,4 +1,4 @@
--- major_subgraph_size: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- major_subgraph_size: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH s AS (
 SELECT e.match_id, e.src, e.dst, e.tournament, e.year FROM (
 SELECT m.match_id, m.winner_id AS src, m.loser_id AS dst, t.tourn_name AS tournament, m.tourn_year AS year,

@@ -1,4 +1,4 @@
--- match_descriptions: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- match_descriptions: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 SELECT e.event_id, e.src, e.dst, e.match_type,
        w.name || ' beat ' || l.name || ' in ' || e.match_type AS description
 FROM finals_matches e

@@ -1,4 +1,4 @@
--- named_results: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- named_results: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 SELECT match_id, tournament, year, round, round_order, winner, loser, score FROM (
 SELECT e.*, w.name AS winner, l.name AS loser FROM (
 SELECT m.match_id, m.winner_id AS src, m.loser_id AS dst, t.tourn_name AS tournament, m.tourn_year AS year,

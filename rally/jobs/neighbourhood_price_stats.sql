@@ -1,4 +1,4 @@
--- neighbourhood_price_stats: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- neighbourhood_price_stats: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH c AS (
 SELECT listing_id, CAST(host_id AS VARCHAR) || '_' || CAST(id AS VARCHAR) AS id, name, host_name, neighbourhood,
   latitude, longitude, room_type, price_num AS price,

@@ -1,4 +1,4 @@
--- surface_win_rates: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- surface_win_rates: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH e AS (SELECT * FROM (
 SELECT m.match_id, m.winner_id AS src, m.loser_id AS dst, t.tourn_name AS tournament, m.tourn_year AS year,
   m.tourn_round AS round, m.tourn_round_order AS round_order, m.match_score AS score, t.tourn_ground,

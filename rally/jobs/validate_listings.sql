@@ -1,4 +1,4 @@
--- validate_listings: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- validate_listings: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 SELECT listing_id, CASE
   WHEN neighbourhood IS NULL OR room_type IS NULL THEN 'no_category'
   WHEN price_num IS NULL THEN 'bad_price'

@@ -1,4 +1,4 @@
--- validate_match_scores: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- validate_match_scores: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH ids AS (SELECT DISTINCT player_id FROM player_overviews)
 SELECT m.match_id,
   CASE WHEN m.winner_id IS NULL OR m.loser_id IS NULL THEN 'missing_player'

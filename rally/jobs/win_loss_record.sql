@@ -1,4 +1,4 @@
--- win_loss_record: reference answer in DuckDB SQL over the raw tables, registered under their own names.
+-- win_loss_record: expected answer in DuckDB SQL over the raw tables, registered under their own names.
 WITH m AS (SELECT DISTINCT ON (match_id) * FROM match_scores),
 w AS (SELECT winner_id AS id, count(*) AS n FROM m GROUP BY ALL),
 l AS (SELECT loser_id AS id, count(*) AS n FROM m GROUP BY ALL)

@@ -21,7 +21,7 @@ from rally.operators.relational import top_k, top_n_per_group
 
 EDGE_COLUMNS = ["match_id", "src", "dst", "tournament", "year", "round", "round_order", "score", "tourn_ground", "start_date"]
 FINALE_TYPE = "Tour Finals"
-# Name fragments the original analysis used to pick major events (case-sensitive).
+# Name fragments that mark a major event when majors are chosen by name (case-sensitive).
 MAJOR_NAME_FRAGMENTS = ("Grand Slam", "Masters", "500")
 # Tournament types of the major events.
 MAJOR_TYPES = ("Grand Slam", "Masters 1000", "Tour 500")
@@ -417,7 +417,7 @@ def top_winners(sub: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
 def top_pagerank(sub: DataFrame, players: DataFrame, k: int = 10, tol: float = 1e-4) -> DataFrame:
     """The ``k`` highest PageRanks in an edge subset, edges winner to loser as stored.
 
-    In this direction rank flows to losers, as in the original analysis; see
+    In this direction rank flows to losers (the by-name major ranking); see
     :func:`world_pagerank` for the winner-ward ranking.
     """
     verts = endpoints(sub).join(players.select("id"), "id", "left_semi")

@@ -1,4 +1,4 @@
-"""The published single-finale example: eight players, fifteen matches, known answers."""
+"""A single known finale: eight players, fifteen matches, hand-checked answers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rally.plans import finals
 
-# The season finale of the original analysis: (id, name, country).
+# The finale's players: (id, name, country).
 PLAYERS = [
     (1, "Novak Djokovic", "SRB"), (3, "Roger Federer", "SUI"), (5, "Tomas Berdych", "CZE"),
     (7, "Kei Nishikori", "JPN"), (11, "Andy Murray", "GBR"), (15, "Stan Wawrinka", "SUI"),
@@ -19,7 +19,7 @@ MATCHES = [
     (11, 19, "G2", 1), (15, 11, "G2", 1), (15, 19, "G2", 1), (17, 11, "G2", 1), (17, 15, "G2", 1),
     (17, 19, "G2", 1), (3, 15, "S", 5), (1, 17, "S", 5), (1, 3, "F", 11),
 ]
-# Published ranks on the reversed graph (reset 0.15, tolerance 0.001).
+# Known ranks on the reversed graph (reset 0.15, tolerance 0.001).
 RANKS = {1: 3.382399, 3: 3.265667, 5: 0.150192, 7: 0.192746, 11: 0.192746, 15: 0.274663, 17: 0.391395, 19: 0.150192}
 
 
