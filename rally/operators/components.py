@@ -4,8 +4,8 @@ The algorithm (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
 "Connected Components in MapReduce and Beyond", 2014) rewires the undirected
 edge set until every component is a star whose centre is its smallest vertex;
 it needs O(log^2 n) rounds, independent of the graph's diameter.  Each round
-is a few aggregations and joins on the edge list, written to a run-scoped
-folder under the checkpoint directory so lineage never grows.
+is a few aggregations and joins on the edge list, checkpointed so lineage
+never grows.
 
 Edges are kept as ``(u, v)`` with ``u > v``.  A round starts by aggregating
 each vertex's neighbours (min, max, count); that same aggregate both drives the
@@ -14,88 +14,53 @@ stars exactly when no vertex has a smaller neighbour together with a larger
 one or a second smaller one.
 
 Ids may be longs or strings (strings compare as binary).  ``keys`` splits the
-tables into independent graphs that are solved together; graphs up to a fixed
-size are labelled inside one task each, in one grouped pass, by min-label
-propagation with pointer jumping (see :mod:`rally.operators.routing`).
+tables into independent graphs that are solved together in the same rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rally.operators.routing import DEFAULT_LOCAL_LIMIT, GROUP, split_by_size, tag_rows
-from rally.operators._worker import ship_by_value
 from rally.session import checkpoint_root
 
-ship_by_value(__name__)
-
 
 class NotConverged(RuntimeError):
     """Raised when the round limit is reached before the stars settle."""
 
 
-def component_labels(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Smallest vertex index of each vertex's component, for index-array edges."""
-    label = np.arange(n)
-    if n == 0 or len(src) == 0:
-        return label
-    while True:
-        before = label.copy()
-        np.minimum.at(label, src, label[dst])
-        np.minimum.at(label, dst, label[src])
-        while True:
-            jumped = label[label]
-            if np.array_equal(jumped, label):
-                break
-            label = jumped
-        if np.array_equal(label, before):
-            return label
-
-
-def _local_solver(keys: list[str], out_col: str):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        verts = pdf.loc[pdf["kind"] == 0, "a"].to_numpy()
-        ids = np.unique(verts) if len(verts) else verts
-        edges = pdf.loc[pdf["kind"] == 1, ["a", "b"]]
-        s = np.searchsorted(ids, edges["a"].to_numpy()).astype(np.int64)
-        d = np.searchsorted(ids, edges["b"].to_numpy()).astype(np.int64)
-        label = component_labels(len(ids), s, d)
-        out = pd.DataFrame({"id": ids, out_col: ids[label] if len(ids) else ids})
-        for key in keys:
-            out[key] = pdf[key].iloc[0] if len(pdf) else None
-        return out[[*keys, "id", out_col]]
-
-    return solve
-
+def component_stars(
+    edges: DataFrame, keys: Sequence[str] = (), max_rounds: int = 200, out_col: str = "component"
+) -> DataFrame:
+    """Smallest vertex of the component of every vertex that is not itself the smallest.
 
-def _distributed(verts: DataFrame, e: DataFrame, k: list[str], max_rounds: int, out_col: str) -> DataFrame:
-    cur = e.select(*k, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
-    cur = cur.checkpoint(eager=True)
-    rounds = 0
-    while True:
+    ``edges`` holds ``(*keys, src, dst)`` without nulls; direction, repeats and loops do not
+    matter.  Returns ``(*keys, id, <out_col>)``, checkpointed.
+    """
+    checkpoint_root(edges.sparkSession)
+    k = list(keys)
+    cur = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(*k, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    for _ in range(max_rounds + 1):
         both = cur.select(*k, F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
             cur.select(*k, F.col("v").alias("x"), F.col("u").alias("y"))
         )
-        nb = both.groupBy(*k, "x").agg(
-            F.min("y").alias("mn"), F.max("y").alias("mx"), F.count(F.lit(1)).alias("deg")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        unsettled = nb.where(
-            (F.col("mn") < F.col("x")) & ((F.col("mx") > F.col("x")) | (F.col("deg") > 1))
-        ).limit(1).count()
-        if unsettled == 0:
-            nb.unpersist()
-            break
-        rounds += 1
-        if rounds > max_rounds:
+        nb = (
+            both.groupBy(*k, "x")
+            .agg(F.min("y").alias("mn"), F.max("y").alias("mx"), F.count(F.lit(1)).alias("deg"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        unsettled = (F.col("mn") < F.col("x")) & ((F.col("mx") > F.col("x")) | (F.col("deg") > 1))
+        if nb.where(unsettled).isEmpty():
             nb.unpersist()
-            raise NotConverged(f"components not settled after {max_rounds} rounds")
+            return cur.select(*k, F.col("u").alias("id"), F.col("v").alias(out_col))
         # large star: every larger neighbour y of x is linked to m(x) = min(x, neighbours)
         m1 = nb.select(*k, "x", F.least(F.col("mn"), F.col("x")).alias("m"))
         large = (
@@ -111,12 +76,9 @@ def _distributed(verts: DataFrame, e: DataFrame, k: list[str], max_rounds: int,
             .where(F.col("v") != F.col("m"))
             .select(*k, F.col("v").alias("u"), F.col("m").alias("v"))
         )
-        cur = leaves.unionByName(m2.select(*k, "u", F.col("m").alias("v"))).distinct().checkpoint(eager=True)
+        cur = leaves.unionByName(m2.select(*k, "u", F.col("m").alias("v"))).distinct().checkpoint()
         nb.unpersist()
-    stars = cur.select(*k, F.col("u").alias("id"), F.col("v").alias("centre"))
-    return verts.join(stars, [*k, "id"], "left").select(
-        *k, "id", F.coalesce(F.col("centre"), F.col("id")).alias(out_col)
-    )
+    raise NotConverged(f"components not settled after {max_rounds} rounds")
 
 
 def connected_components(
@@ -126,41 +88,20 @@ def connected_components(
     max_rounds: int = 200,
     edges_known: bool = False,
     out_col: str = "component",
-    local_limit: int = DEFAULT_LOCAL_LIMIT,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` holds distinct ``(*keys, id)``; ``edges`` holds ``(*keys, src, dst)``
     and direction is ignored.  Edges with a null end, or an end that is not a
     vertex of the same graph, are ignored (``edges_known=True`` skips that check).
-    An isolated vertex is its own component.  The result is checkpointed.
+    An isolated vertex is its own component.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(vertices.sparkSession)
     k = list(keys)
-    verts = vertices.select(*k, "id")
-    e = edges.select(*k, "src", "dst").where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
-    )
+    verts = vertices.select(*k, "id").checkpoint()
+    e = edges.select(*k, "src", "dst").where("src is not null and dst is not null")
     if not edges_known:
         e = e.join(verts.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
         e = e.join(verts.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi")
-
-    # the graph is read several times below (sizes, routing, solving): materialize it once
-    verts = verts.checkpoint(eager=True)
-    e = e.checkpoint(eager=True)
-    sv, se, bv, be, any_big = split_by_size(verts, e, k, local_limit)
-    id_field = verts.schema["id"]
-    schema = T.StructType(
-        [verts.schema[c] for c in k]
-        + [T.StructField("id", id_field.dataType), T.StructField(out_col, id_field.dataType)]
-    )
-    tagged = tag_rows(sv, se, k)
-    group = k if k else [GROUP]
-    if not k:
-        tagged = tagged.withColumn(GROUP, F.lit(0))
-    small = tagged.groupBy(*group).applyInPandas(_local_solver(k, out_col), schema)
-    if not any_big:
-        return small.checkpoint(eager=True)
-    big = _distributed(bv, be, k, max_rounds, out_col)
-    return small.unionByName(big).checkpoint(eager=True)
+    stars = component_stars(e, k, max_rounds, "centre")
+    return verts.join(stars, [*k, "id"], "left").select(*k, "id", F.coalesce("centre", "id").alias(out_col))

@@ -101,7 +101,7 @@ def test_keyed_components_match_union_find(spark, strings):
     v = spark.createDataFrame(rows_v, f"g int, id {t}")
     e = spark.createDataFrame(rows_e, f"g int, src {t}, dst {t}")
     for limit in (1_000_000, 0):
-        got = {(r.g, r.id): r.component for r in connected_components(v, e, keys=["g"], local_limit=limit).collect()}
+        got = {(r.g, r.id): r.component for r in connected_components(v, e, keys=["g"]).collect()}
         assert got == want
 
 
@@ -110,7 +110,7 @@ def test_components_long_chain_and_dangling(spark):
     v = spark.range(0, n).select("id")
     chain = spark.createDataFrame([(i, i + 1) for i in range(n - 2)] + [(5, 10**9)], "src bigint, dst bigint")
     for limit in (1_000_000, 0):
-        got = {r.id: r.component for r in connected_components(v, chain, local_limit=limit).collect()}
+        got = {r.id: r.component for r in connected_components(v, chain).collect()}
         assert {c for i, c in got.items() if i < n - 1} == {0}
         assert got[n - 1] == n - 1
 
