@@ -50,7 +50,7 @@ def _selected_lines(docs: DataFrame, run: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, run: int) -> DataFrame:
     """``doc_id`` and ``starts``, the first lines (counted without blank ones) of runs that occurred before."""
     table = _selected_lines(documents_of(docs).where("doc_id is not null"), run).checkpoint()
-    shared = table.groupBy("line").count().where("count > 1").select("line")
+    shared = table.groupBy("line").count().where("count > 1").select("line").checkpoint()
     runs = (
         table.join(shared, "line", "left_semi")
         .select("doc_id", "low", "around", F.explode(F.sequence(F.lit(0), F.size("around") - run)).alias("step"))

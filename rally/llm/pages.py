@@ -111,7 +111,7 @@ def repeated_blocks(pages: DataFrame) -> DataFrame:
             )
 
     table = pages.where("page_id is not null").mapInArrow(suffixes, "host string, opening long, page_id long, start int").checkpoint()
-    shared = table.groupBy("host", "opening").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b").select("host", "opening")
+    shared = table.groupBy("host", "opening").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b").select("host", "opening").checkpoint()
     return table.join(shared, ["host", "opening"], "left_semi").groupBy("page_id").agg(F.collect_set("start").alias("starts"))
 
 

@@ -149,12 +149,13 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = documents_of(docs).where("doc_id is not null")
     table = _stretch_table(docs, size)
+    # keys are written out before they are joined: only then can Spark split the rows of a very frequent one
     shared = (
-        table.groupBy("around").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("around")
+        table.groupBy("around").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("around").checkpoint()
     )
     found = table.join(shared, "around", "left_semi").checkpoint()
     kinds = found.groupBy("around", "whole").agg(F.min("doc_id").alias("earliest")).checkpoint()
-    several = kinds.groupBy("around").count().where("count > 1").select("around")
+    several = kinds.groupBy("around").count().where("count > 1").select("around").checkpoint()
     known = found.join(kinds, ["around", "whole"])
     whole = known.where("doc_id > earliest").select("doc_id", "low", "high")
 
