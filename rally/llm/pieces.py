@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from rally.llm.text import slices
 
 WORDS_KEPT = 300_000
 SPACE_MARK = "▁"
+WORD = re.compile(" +[^ ]*").findall
 
 
 class CharacterMap:
@@ -58,14 +59,6 @@ class CharacterMap:
         return length, self.replacements[where : self.replacements.index(b"\0", where)]
 
 
-@dataclass
-class Normalised:
-    """``text`` with plain spaces, and for each of its bytes, and its end, the source byte it came from."""
-
-    text: bytes
-    source: np.ndarray
-
-
 class Encoder:
     """Encodes texts with a SentencePiece model; gives ids and the end of each piece in source bytes."""
 
@@ -84,13 +77,17 @@ class Encoder:
         # a word can be encoded alone if every space opens a word and the library puts one before it
         inner = any(SPACE_MARK in p.piece.lstrip(SPACE_MARK) for p in proto.pieces)
         self.by_word = self.rules.add_dummy_prefix and not inner and not proto.trainer_spec.treat_whitespace_as_suffix
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.space = np.array([self.library.piece_to_id(SPACE_MARK)], np.int32).tobytes()
+        self.known: dict[str, bytes] = {}
 
-    def normalise(self, text: bytes) -> Normalised:
-        """Apply the character map and the model's white-space rules."""
+    def normalise(self, text: bytes) -> tuple[str, np.ndarray | None]:
+        """The text by the character map and the white-space rules of the model, with plain spaces.
+
+        The second value has the source byte of each byte of the result, and of its end; it is missing if the result
+        is the source itself, or the source after one more space.
+        """
         if self.map.units is None and not self.rules.remove_extra_whitespaces:
-            prefix = bool(self.rules.add_dummy_prefix and text)
-            return Normalised(b" " * prefix + text, np.r_[np.zeros(int(prefix), np.int64), np.arange(len(text) + 1)])
+            return " " * bool(self.rules.add_dummy_prefix and text) + text.decode(), None
         out, source, at = bytearray(), [], 0
         squeeze = self.rules.remove_extra_whitespaces
         while at < len(text):
@@ -111,42 +108,44 @@ class Encoder:
             at = source.pop()
         if self.rules.add_dummy_prefix and out:
             out[:0], source[:0] = b" ", source[:1]
-        return Normalised(bytes(out), np.array([*source, at], np.int64))
-
-    def _word(self, word: str) -> tuple[bytes, bytes]:
-        """Ids and widths of a stretch of normalised text, as 32-bit numbers; it begins with the space that the library adds."""
-        ids = np.array(self.library.encode(word[1:] if self.by_word else word), np.int32)
+        return out.decode(), np.array([*source, at], np.int64)
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of stretches of normalised text; each begins with the space that the library adds by itself."""
+        order = [*words]
+        found = self.library.encode([w[1:] if self.by_word else w for w in order], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
+        ends = [4 * e for e in accumulate(map(len, found))]
+        return dict(zip(order, (ids[a:b] for a, b in zip([0, *ends], ends))))
+
+    def _widths(self, ids: np.ndarray, plain: str) -> np.ndarray:
+        """Bytes that each piece covers in the normalised text."""
         width = self.width[ids]
-        unknown = np.flatnonzero(width < 0)
-        if len(unknown):
-            pieces = self.library.encode(word[1:] if self.by_word else word, out_type="immutable_proto").pieces
-            for i in unknown:
+        if (width < 0).any():
+            pieces = self.library.encode(plain[1:] if self.rules.add_dummy_prefix else plain, out_type="immutable_proto").pieces
+            for i in np.flatnonzero(width < 0):
                 width[i] = len(pieces[int(i)].surface.encode())
-        return ids.tobytes(), width.tobytes()
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a text, and where in its bytes each piece ends; a piece begins where the one before it ends."""
-        normal = self.normalise(text)
-        plain = normal.text.decode()
-        words = re.findall(" +[^ ]*", plain) if self.by_word else [plain] if plain else []
-        if self.by_word and plain.endswith(" ") and len(words[-1]) == 1:
-            words[-1:] = []  # a single space at the end stands alone: the library would drop the text after it
-            tail = [self._space()]
-        else:
-            tail = []
-        found = [*map(self.known.get, words)]
-        for i, x in enumerate(found):
-            if x is None:
-                found[i] = x = self.known.get(words[i]) or self._word(words[i])
-                if len(self.known) < WORDS_KEPT:
-                    self.known[words[i]] = x
-        found += tail
-        ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
-        ends = np.cumsum(np.frombuffer(b"".join([x[1] for x in found]), np.int32))
-        return ids, normal.source[ends]
-
-    def _space(self) -> tuple[bytes, bytes]:
-        return np.array([self.library.piece_to_id(SPACE_MARK)], np.int32).tobytes(), np.array([1], np.int32).tobytes()
+        return width
+
+    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text, and where in its bytes each piece ends; a piece begins where the one before it ends."""
+        normal = [self.normalise(t) for t in texts]
+        split = [WORD(plain) if self.by_word else [plain] if plain else [] for plain, _ in normal]
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        self.known |= self._learn(set(chain.from_iterable(split)).difference(self.known))
+        if self.by_word:
+            self.known[" "] = self.space  # at the end of a text; the library would find nothing after the space it adds
+        out = []
+        for (plain, source), words in zip(normal, split):
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+            ends = np.cumsum(self._widths(ids, plain))
+            if source is None:
+                ends = np.maximum(ends - bool(self.rules.add_dummy_prefix), 0)
+            else:
+                ends = source[ends]
+            out.append((ids, ends))
+        return out
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -160,10 +159,10 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
         for batch in slices(batches, "text"):
-            found = [encoder.encode(t or b"") for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
+            found = encoder.encode([t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()])
             offsets = pa.array(np.r_[0, np.cumsum([len(ids) for ids, _ in found])].astype(np.int32))
             ids, ends = (np.concatenate([f[k] for f in found]).astype(np.int32) for k in (0, 1))
-            decoded = [encoder.library.decode(i.tolist()) for i, _ in found]
+            decoded = encoder.library.decode([i.tolist() for i, _ in found], num_threads=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.ListArray.from_arrays(offsets, pa.array(ends)), pa.array(decoded, pa.string())],
                 names=["doc_id", "ids", "ends", "decoded"],
