@@ -36,6 +36,7 @@ INLINE = {
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])"
 )
+CUT_TAG = re.compile("<[A-Za-z/!?]")
 MAIN, MARKED, OPEN = 0, 1, 2
 
 
@@ -90,6 +91,8 @@ def blocks_of(html: str) -> list[tuple[str, int]]:
     """Text and kind of each block of a page, in order."""
     parser = Blocks()
     parser.feed(html)
+    if CUT_TAG.match(parser.rawdata):
+        parser.rawdata = ""  # the page breaks off within a tag
     parser.close()
     parser.end_block()
     return parser.blocks
