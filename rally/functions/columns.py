@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits, and an optional fraction: the only text read as a number.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A date written as four-digit year, two-digit month and two-digit day, separated by dots.
-DOTTED_DATE_TEXT = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"
+DOTTED_DATE_TEXT = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"
 # A round counts as a group stage when it contains one of these, ignoring case.
 GROUP_STAGE_PATTERN = "(?i)(round robin|rr|group)"
 # Characters removed from price text before it is read as a number.

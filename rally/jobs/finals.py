@@ -20,6 +20,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "finals_players"), load(spark, data_dir, "finals_matches")
 
 
+def match_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match of every finale with its attributes."""
+    return plan.match_list(_inputs(spark, data_dir)[1])
+
+
 def match_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """'<winner> beat <loser> in <stage>' for every match between known players."""
     return plan.match_descriptions(*_inputs(spark, data_dir))
@@ -60,14 +65,14 @@ def win_loss_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.win_loss_sets(*_inputs(spark, data_dir))
 
 
-def top_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 3 of each finale by PageRank on the reversed graph."""
-    return plan.top_influence(*_inputs(spark, data_dir), k=3, tol=FINALE_TOL)
+def top_influence(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Top ``k`` of each finale by PageRank on the reversed graph."""
+    return plan.top_influence(*_inputs(spark, data_dir), k=k, tol=FINALE_TOL)
 
 
 def finals_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over all finales as one graph, rank flowing to winners."""
-    return plan.finals_pagerank(*_inputs(spark, data_dir), tol=FINALE_TOL)
+    return plan.finals_pagerank(*_inputs(spark, data_dir))
 
 
 def finals_components(spark: SparkSession, data_dir: str) -> DataFrame:

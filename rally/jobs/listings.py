@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rally.plans import listings as plan
 from rally.plans import price_model as pm
-from rally.session import _hadoop_path, output_root, path_exists
+from rally.session import _hadoop_path, checkpoint_root, output_root, path_exists
 from rally.sinks import table_location, write_table
 from rally.sources.raw import load, table_path
 
@@ -46,10 +46,17 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.approx_price_quantiles(_raw(spark, data_dir))
 
 
-def _clean(spark, data_dir) -> DataFrame:
-    """The cleaned table, materialized once (it is read several times by every caller)."""
+def _clean(spark, data_dir, *cols: str) -> DataFrame:
+    """The cleaned table, or only ``cols`` of it."""
     raw = _raw(spark, data_dir)
-    return plan.clean_listings(raw, plan.threshold_value(raw)).checkpoint(eager=True)
+    clean = plan.clean_listings(raw, plan.threshold_value(raw))
+    return clean.select(*cols) if cols else clean
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """Materialize a table that its caller reads several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def clean_listings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -57,7 +64,6 @@ def clean_listings(spark: SparkSession, data_dir: str, out_root: str | None = No
     raw = _raw(spark, data_dir)
     p95 = plan.threshold_value(raw)
     table = write_table(plan.clean_listings(raw, p95), "clean_listings", out_root)
-    spark.sparkContext.setJobDescription(f"clean_listings: threshold={p95}")
     print(f"clean_listings: price threshold {p95}, rows kept {table.count()}")
     return table
 
@@ -66,13 +72,14 @@ def validate_listings(spark: SparkSession, data_dir: str, out_root: str | None =
     """Reason each listing is left out (null when kept); problem rows are written to a quarantine table."""
     raw = _raw(spark, data_dir)
     checked = plan.validate_listings(raw, plan.threshold_value(raw))
-    write_table(checked.where(F.col("problem").isNotNull()), "listing_quarantine", out_root)
+    rows = raw.distinct().withColumn("problem", plan.listing_problem(plan.threshold_value(raw)))
+    write_table(rows.where("problem is not null"), "listing_quarantine", out_root)
     return checked
 
 
 def neighbourhood_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and median price per neighbourhood and room type of cleaned listings."""
-    return plan.neighbourhood_price_stats(_clean(spark, data_dir))
+    return plan.neighbourhood_price_stats(_kept(_clean(spark, data_dir, "neighbourhood", "room_type", "price")))
 
 
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +87,14 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.host_portfolio(_raw(spark, data_dir))
 
 
-def _split(spark, data_dir) -> DataFrame:
-    return pm.split(_clean(spark, data_dir))
+def _split(spark, data_dir, *cols: str) -> DataFrame:
+    """Cleaned listings with their fold; with ``cols``, only the id and these."""
+    return pm.split(_clean(spark, data_dir, *(("listing_id", *cols) if cols else ())))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 80/20 split of the cleaned listings by listing id."""
-    return _split(spark, data_dir).select("listing_id", pm.FOLD)
+    return _split(spark, data_dir, "price").select("listing_id", pm.FOLD)
 
 
 def _train(s: DataFrame) -> DataFrame:
@@ -95,29 +103,29 @@ def _train(s: DataFrame) -> DataFrame:
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-frequency indexes of neighbourhood and room-type labels."""
-    return pm.index_categories(_train(_split(spark, data_dir)))
+    return pm.index_categories(_kept(_train(_split(spark, data_dir, *plan.CATEGORICAL))))
 
 
 def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training means used to fill missing numeric features."""
-    return pm.impute_values(_train(_split(spark, data_dir)))
+    return pm.impute_values(_kept(_train(_split(spark, data_dir, *plan.NUMERIC))))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot slot of each listing's neighbourhood and room type."""
-    s = _split(spark, data_dir)
+    s = _kept(_split(spark, data_dir, *plan.CATEGORICAL))
     return pm.one_hot_slots(s, pm.index_categories(_train(s)))
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled feature vector of every cleaned listing."""
-    s = _split(spark, data_dir)
+    s = _kept(_split(spark, data_dir, *plan.CATEGORICAL, *plan.NUMERIC))
     return pm.listing_features(s, _train(s))
 
 
 def baseline_price_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the per-neighbourhood mean predictor on the test listings."""
-    return pm.baseline_error(_split(spark, data_dir))
+    return pm.baseline_error(_kept(_split(spark, data_dir, "neighbourhood", "price", pm.LABEL)))
 
 
 def gbt_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +137,13 @@ def gbt_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_home(spark: SparkSession, data_dir: str, out_root: str | None) -> str:
-    """Where tuning runs for one input are kept: keyed by the input's path, size and modification time."""
+    """Where tuning runs are kept: keyed by the input's path, size and modification time, and by all settings of the model."""
     src = table_path(data_dir, "listings")
     hpath, fs = _hadoop_path(spark, src)
     summary = fs.getContentSummary(hpath)
     stamp = max(int(st.getModificationTime()) for st in fs.listStatus(hpath))
-    key = hashlib.sha1(f"{src}|{summary.getLength()}|{stamp}".encode()).hexdigest()[:16]
+    settings = (pm.GRID, pm.SEED, pm.FOLDS, plan.CATEGORICAL, plan.NUMERIC, plan.NIGHTS_CAP, plan.HOST_LISTINGS_CAP, plan.OUTLIER_QUANTILE)
+    key = hashlib.sha1(f"{src}|{summary.getLength()}|{stamp}|{settings}".encode()).hexdigest()[:16]
     return f"{(out_root or output_root(spark)).rstrip('/')}/price_model/{key}"
 
 
@@ -177,15 +186,15 @@ def _latest_kept(spark: SparkSession, data_dir: str, out_root: str | None) -> st
     return None
 
 
-def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean 3-fold log-price RMSE of each of the eight grid points (from the kept tuning run)."""
-    path = _tune(spark, data_dir)
+def cross_validate_grid(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """Mean 3-fold log-price RMSE of each grid point; a kept run with the same input and settings is used unless ``reuse`` is off."""
+    path = _tune(spark, data_dir, reuse=reuse)
     return spark.read.parquet(_only_child(spark, f"{path}/cv_grid"))
 
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
     """The best grid point refitted on all training rows, with its test RMSE; the model is kept."""
-    return spark.read.parquet(f"{_tune(spark, data_dir)}/best")
+    return spark.read.parquet(f"{_tune(spark, data_dir, reuse=reuse)}/best")
 
 
 def _only_child(spark: SparkSession, folder: str) -> str:
@@ -204,6 +213,13 @@ def score_listings(spark: SparkSession, data_dir: str, model_path: str | None =
     return write_table(out, "listing_scores")
 
 
+def suggest_prices(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Suggest a nightly price for every listing that states no usable one, with the kept best model."""
+    model = PipelineModel.load(f"{model_path or _tune(spark, data_dir)}/model")
+    priced = pm.predict(model, plan.unpriced_listings(_raw(spark, data_dir)))
+    return write_table(priced.select("listing_id", "price_text", F.exp("prediction").alias("suggested_price")), "suggested_prices")
+
+
 def listing_price_model(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The whole price job: profile, clean, split, tune, refit, keep the model and price held-out listings.
 

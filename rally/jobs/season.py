@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rally.plans import season as plan
+from rally.session import checkpoint_root
 from rally.sinks import write_table
 from rally.sources.raw import load
 
-# Tolerance of the season-level PageRanks (changes below it stop propagating).
-SEASON_TOL = 1e-4
 DEFAULT_TOURNAMENT = "Nations Team Cup"
 DEFAULT_YEAR = 2020
 
@@ -31,8 +30,8 @@ def _matches(spark, data_dir):
     return load(spark, data_dir, "match_scores")
 
 
-def _edges(spark, data_dir):
-    return plan.enrich_matches(_matches(spark, data_dir), _tournaments(spark, data_dir))
+def _edges(spark, data_dir, *cols):
+    return plan.enrich_matches(_matches(spark, data_dir), _tournaments(spark, data_dir), *cols)
 
 
 def load_players(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -100,7 +99,9 @@ def named_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage(spark, data_dir):
     """Group-stage matches, materialized once (read by several steps of each caller)."""
-    return plan.group_stage(_edges(spark, data_dir), _tournaments(spark, data_dir)).checkpoint(eager=True)
+    checkpoint_root(spark)
+    tournaments = _tournaments(spark, data_dir)
+    return plan.group_stage(plan.finale_matches(_matches(spark, data_dir), tournaments), tournaments).checkpoint()
 
 
 def group_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +126,12 @@ def group_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def major_subgraph(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Matches of tournaments whose name marks a major in ``year``, any season, matched by name."""
-    return plan.major_subgraph(_edges(spark, data_dir), _tournaments(spark, data_dir), year)
+    return plan.major_subgraph(_edges(spark, data_dir, *plan.BARE), _tournaments(spark, data_dir), year)
 
 
 def major_subgraph_by_type(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Matches of ``year``'s Grand Slam, Masters 1000 and Tour 500 editions."""
-    return plan.major_subgraph_by_type(_edges(spark, data_dir), _tournaments(spark, data_dir), year)
+    return plan.major_subgraph_by_type(_edges(spark, data_dir, *plan.BARE), _tournaments(spark, data_dir), year)
 
 
 def major_subgraph_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,25 +139,26 @@ def major_subgraph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.subgraph_size(major_subgraph(spark, data_dir), _load_players(spark, data_dir))
 
 
-def top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten players with most wins in the name-matched major subgraph."""
-    return plan.top_winners(major_subgraph(spark, data_dir), _load_players(spark, data_dir))
+def top_winners(spark: SparkSession, data_dir: str, k: int = 10, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The ``k`` players with most wins in the name-matched major subgraph."""
+    return plan.top_winners(major_subgraph(spark, data_dir, year), _load_players(spark, data_dir), k)
 
 
-def top_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten highest PageRanks in the major subgraph, winner-to-loser edges."""
-    players = _load_players(spark, data_dir).checkpoint(eager=True)
-    return plan.top_pagerank(major_subgraph(spark, data_dir), players, tol=SEASON_TOL)
+def top_pagerank(spark: SparkSession, data_dir: str, k: int = 10, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The ``k`` highest PageRanks in the major subgraph, winner-to-loser edges."""
+    checkpoint_root(spark)
+    players = _load_players(spark, data_dir).checkpoint()
+    return plan.top_pagerank(major_subgraph(spark, data_dir, year).checkpoint(), players, k)
 
 
 def world_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every player over all matches, rank flowing to winners."""
-    return plan.world_pagerank(_matches(spark, data_dir), _players(spark, data_dir), tol=SEASON_TOL)
+    return plan.world_pagerank(_matches(spark, data_dir), _players(spark, data_dir))
 
 
 def season_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank within each season's match graph, rank flowing to winners."""
-    return plan.season_pagerank(_matches(spark, data_dir), _players(spark, data_dir), tol=SEASON_TOL)
+    return plan.season_pagerank(_matches(spark, data_dir), _players(spark, data_dir))
 
 
 def world_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,29 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, losses and win rate per player and surface."""
-    return plan.surface_win_rates(_edges(spark, data_dir))
+    return plan.surface_win_rates(_edges(spark, data_dir, *plan.BARE))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meetings and wins of each side for every pair of players on every surface."""
+    return plan.head_to_head(_edges(spark, data_dir, *plan.BARE))
+
+
+def finale_round_robin_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who beat whom, and how often, in every round-robin group of every season finale."""
+    stage = _stage(spark, data_dir)
+    groups = plan.detect_groups(stage, _load_players(spark, data_dir)).checkpoint()
+    return plan.round_robin_table(stage, groups)
+
+
+def edition_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion of every edition by its final, checked against the recorded winner."""
+    return plan.winner_audit(_tournaments(spark, data_dir), _matches(spark, data_dir))
+
+
+def parse_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score text of every match as sets, games and tie-breaks, with how the match ended."""
+    return plan.parsed_scores(_matches(spark, data_dir))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +237,7 @@ def world_tour_report(spark: SparkSession, data_dir: str, out_root: str | None =
     major = write_table(plan.major_subgraph(edges, raw_t, DEFAULT_YEAR), "major_subgraph", out_root)
     reports["major_subgraph_size"] = plan.subgraph_size(major, players)
     reports["major_top_winners"] = plan.top_winners(major, players)
-    reports["major_top_pagerank"] = plan.top_pagerank(major, players, tol=SEASON_TOL)
+    reports["major_top_pagerank"] = plan.top_pagerank(major, players)
     rows = []
     for name, df in reports.items():
         written = write_table(df, name, out_root)

@@ -1,9 +1,9 @@
 """Streaming jobs run to completion over the match files in ``data_dir``.
 
-Each call uses fresh sink and checkpoint folders under the output root, runs
-the stream until every file present has been processed, and returns the sink
-read back as a table.  To resume an interrupted run, call the functions of
-:mod:`rally.streaming.matches` with the same paths.
+Each call runs the stream until every file present has been processed, and
+returns the sink read back as a table.  Given a ``run_dir``, it goes on from where
+the last call with that folder stopped, without losing or repeating a match;
+otherwise it uses fresh folders under the output root.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from rally.sources.raw import load
 from rally.streaming.matches import IngestPaths, current_counts, start_ingest, start_win_counts
 
 
-def incremental_match_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def incremental_match_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Stream match files into the enriched edge table, de-duplicated and validated."""
-    base = new_table_path(out_root or output_root(spark), "match_ingest")
+    base = run_dir or new_table_path(out_root or output_root(spark), "match_ingest")
     paths = IngestPaths(f"{base}/edges", f"{base}/quarantine", f"{base}/_checkpoints")
     queries = start_ingest(
         spark, data_dir, load(spark, data_dir, "player_overviews"), load(spark, data_dir, "tournaments"), paths
@@ -27,9 +27,9 @@ def incremental_match_ingest(spark: SparkSession, data_dir: str, out_root: str |
     return spark.read.parquet(paths.edges)
 
 
-def streaming_win_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def streaming_win_counts(spark: SparkSession, data_dir: str, out_root: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Running wins and losses per player from the match stream."""
-    base = new_table_path(out_root or output_root(spark), "win_counts")
+    base = run_dir or new_table_path(out_root or output_root(spark), "win_counts")
     q = start_win_counts(
         spark, data_dir, load(spark, data_dir, "player_overviews"), load(spark, data_dir, "tournaments"),
         f"{base}/updates", f"{base}/_checkpoint",

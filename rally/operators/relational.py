@@ -2,37 +2,17 @@
 
 Plain projections, filters and joins are written inline with the DataFrame API
 where they are used; the helpers here exist where a call has a rule attached
-(null handling, tie order, zero fill, keyed top-n).
+(tie order, keyed top-n).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, renames: Mapping[str, str], keep: Sequence[str] | None = None) -> DataFrame:
-    """Rename columns (absent ones are ignored) and optionally keep only ``keep``, in that order."""
-    out = df.withColumnsRenamed(dict(renames))
-    return out.select(*keep) if keep is not None else out
-
-
-def join_fill(entities: DataFrame, values: DataFrame, on: Sequence[str], fill: Mapping[str, object]) -> DataFrame:
-    """Attach ``values`` to every entity by key, with ``fill`` for entities that have none.
-
-    ``values`` must hold at most one row per key (an aggregate), so no entity is repeated.
-    """
-    joined = entities.join(values, list(on), "left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-
-
-def group_having(df: DataFrame, keys: Sequence[str], min_count: int = 2, count_name: str = "count") -> DataFrame:
-    """Key combinations that occur at least ``min_count`` times, with their count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) >= min_count)
-
-
 def top_n_per_group(
     df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: int, rank_name: str = "rank"
 ) -> DataFrame:
@@ -73,29 +53,3 @@ def describe_profile(df: DataFrame, cols: Sequence[str], name_col: str = "column
     return one.selectExpr(
         f"stack({len(cols)}, {parts}) as ({name_col}, non_null, mean, stddev, min, max)"
     )
-
-
-def set_union(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of either input, once each (positional)."""
-    return a.union(b).distinct()
-
-
-def set_intersect(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows present in both inputs."""
-    return a.intersect(b)
-
-
-def set_except(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of ``a`` absent from ``b``."""
-    return a.subtract(b)
-
-
-def endpoint_ids(edges: DataFrame, cols: Iterable[str], keys: Sequence[str] = (), id_name: str = "id") -> DataFrame:
-    """Distinct non-null values of several id columns (e.g. ``src`` and ``dst``), per key."""
-    cols = list(cols)
-    arr = F.array(*[F.col(c) for c in cols])
-    return (
-        edges.select(*keys, F.explode(arr).alias(id_name))
-        .where(F.col(id_name).isNotNull())
-        .distinct()
-    )

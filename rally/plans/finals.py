@@ -189,7 +189,7 @@ def top_influence(players: DataFrame, edges: DataFrame, k: int = 3, tol: float =
     return top.join(names(players), "id").select("event_id", "rank", "id", "name", "pagerank")
 
 
-def finals_pagerank(players: DataFrame, edges: DataFrame, tol: float = 0.001) -> DataFrame:
+def finals_pagerank(players: DataFrame, edges: DataFrame, tol: float = 1e-7) -> DataFrame:
     """PageRank over all events as one graph, every player a vertex, rank flowing to winners."""
     return pagerank(players.select("id"), reversed_known(players, edges, []), tol=tol, edges_known=True)
 

@@ -9,7 +9,7 @@ exact 95th percentile of the parsed prices that survive the category check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rally.functions.columns import clip_upper, concat_strict, decimal_or_null, int_or_null, parse_money
@@ -31,11 +31,6 @@ INT_NUMERIC = ("number_of_reviews", "availability_365", "minimum_nights")
 NIGHTS_CAP = 365
 HOST_LISTINGS_CAP = 100
 OUTLIER_QUANTILE = 0.95
-CLEAN_COLUMNS = [
-    "listing_id", "id", "name", "host_name", "neighbourhood", "latitude", "longitude", "room_type", "price",
-    "minimum_nights", "number_of_reviews", "last_review", "reviews_per_month",
-    "calculated_host_listings_count", "availability_365", "log_price",
-]
 
 
 def distinct_listings(raw: DataFrame, *cols: str) -> DataFrame:
@@ -79,19 +74,16 @@ def describe_listings(raw: DataFrame) -> DataFrame:
     return describe_profile(parsed(raw), cols)
 
 
-def categorised(raw: DataFrame) -> DataFrame:
-    """Distinct, typed listings with both categories present."""
-    return parsed(distinct_listings(raw)).where(
+def categorised(raw: DataFrame, *cols: str) -> DataFrame:
+    """Distinct, typed listings with both categories present; with ``cols``, only these and the categories are read."""
+    return parsed(distinct_listings(raw, *(CATEGORICAL + cols if cols else ()))).where(
         F.col("neighbourhood").isNotNull() & F.col("room_type").isNotNull()
     )
 
 
 def price_threshold(raw: DataFrame, p: float = OUTLIER_QUANTILE) -> DataFrame:
     """Exact ``p`` quantile of parsed prices of categorised listings, one row (null when there are none)."""
-    q = exact_quantile(categorised(raw), "price", p, out_col="p95")
-    spark = raw.sparkSession
-    q.createOrReplaceTempView("__rally_p95")
-    return spark.sql("SELECT (SELECT max(p95) FROM __rally_p95) AS p95")
+    return exact_quantile(categorised(raw, "price"), "price", p, out_col="p95").agg(F.max("p95").alias("p95"))
 
 
 def threshold_value(raw: DataFrame, p: float = OUTLIER_QUANTILE) -> float | None:
@@ -101,8 +93,13 @@ def threshold_value(raw: DataFrame, p: float = OUTLIER_QUANTILE) -> float | None
 def clean_listings(raw: DataFrame, p95: float | None, nights_cap: int = NIGHTS_CAP, host_cap: int = HOST_LISTINGS_CAP) -> DataFrame:
     """The modelling table: categorised listings with ``0 < price <= p95``, two fields capped, log price added."""
     c = categorised(raw)
-    kept = c.where((F.col("price") > 0) & (F.col("price") <= F.lit(p95))) if p95 is not None else c.limit(0)
-    return kept.select(
+    kept = c.where((F.col("price") > 0) & (F.col("price") <= F.lit(p95))) if p95 is not None else c.where(F.lit(False))
+    return modelling_columns(kept, nights_cap, host_cap)
+
+
+def modelling_columns(c: DataFrame, nights_cap: int = NIGHTS_CAP, host_cap: int = HOST_LISTINGS_CAP) -> DataFrame:
+    """The columns of the modelling table from typed listings."""
+    return c.select(
         "listing_id",
         concat_strict([F.col("host_id").cast("string"), F.col("id").cast("string")], "_").alias("id"),
         "name",
@@ -124,21 +121,31 @@ def clean_listings(raw: DataFrame, p95: float | None, nights_cap: int = NIGHTS_C
 
 def validate_listings(raw: DataFrame, p95: float | None) -> DataFrame:
     """First reason each listing is left out of the modelling table, or null when it is kept."""
-    d = parsed(distinct_listings(raw, "neighbourhood", "room_type", "price", "minimum_nights",
-                                 "number_of_reviews", "calculated_host_listings_count"))
-    over = F.lit(True) if p95 is None else (F.col("price") > F.lit(p95))
-    problem = (
+    checked = distinct_listings(raw, "neighbourhood", "room_type", "price")
+    return checked.select(F.col("id").alias("listing_id"), listing_problem(p95).alias("problem"))
+
+
+def listing_problem(p95: float | None) -> Column:
+    """The reason why a raw listing is left out, or null."""
+    price = parse_money("price")
+    over = F.lit(True) if p95 is None else (price > F.lit(p95))
+    return (
         F.when(F.col("neighbourhood").isNull() | F.col("room_type").isNull(), F.lit("no_category"))
-        .when(F.col("price").isNull(), F.lit("bad_price"))
-        .when(F.col("price") <= 0, F.lit("nonpositive_price"))
+        .when(price.isNull(), F.lit("bad_price"))
+        .when(price <= 0, F.lit("nonpositive_price"))
         .when(over, F.lit("price_outlier"))
     )
-    return d.select("listing_id", problem.alias("problem"))
+
+
+def unpriced_listings(raw: DataFrame) -> DataFrame:
+    """Listings with both categories but no usable price, with the model's columns and the price as stated."""
+    rows = categorised(raw).where("price is null or price <= 0")
+    return modelling_columns(rows).join(rows.select("listing_id", "price_text"), "listing_id")
 
 
 def approx_price_quantiles(raw: DataFrame, probs=(0.25, 0.5, 0.75, 0.9, 0.95, 0.99), max_rank_error: float = 0.01) -> DataFrame:
     """Approximate quantiles of the categorised prices, each within ``max_rank_error * n`` ranks."""
-    pop = categorised(raw).where(F.col("price").isNotNull())
+    pop = categorised(raw, "price").where(F.col("price").isNotNull())
     return approx_quantiles(pop, "price", probs, max_rank_error).withColumnRenamed("quantile", "price")
 
 
@@ -153,8 +160,7 @@ def neighbourhood_price_stats(clean: DataFrame) -> DataFrame:
 def host_portfolio(raw: DataFrame) -> DataFrame:
     """Per host: listings, distinct neighbourhoods and the largest stated listing count."""
     d = parsed(
-        distinct_listings(raw.where(F.col("host_id").isNotNull()), "host_id", "neighbourhood", "price",
-                          "minimum_nights", "number_of_reviews", "calculated_host_listings_count")
+        distinct_listings(raw.where(F.col("host_id").isNotNull()), "host_id", "neighbourhood", "calculated_host_listings_count")
     )
     return d.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),

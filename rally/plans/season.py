@@ -21,6 +21,8 @@ from rally.operators.relational import top_k, top_n_per_group
 
 EDGE_COLUMNS = ["match_id", "src", "dst", "tournament", "year", "round", "round_order", "score", "tourn_ground", "start_date"]
 FINALE_TYPE = "Tour Finals"
+# Changes of a rank below this stop propagating: ranks are then right to about five digits.
+FIXED_POINT = 1e-7
 # Name fragments that mark a major event when majors are chosen by name (case-sensitive).
 MAJOR_NAME_FRAGMENTS = ("Grand Slam", "Masters", "500")
 # Tournament types of the major events.
@@ -72,29 +74,31 @@ def distinct_matches(raw: DataFrame, *cols: str) -> DataFrame:
     return (raw.select("match_id", *cols) if cols else raw).distinct()
 
 
+# Columns of the edge table and where they come from; callers may leave some of the raw ones out.
+EDGE_SOURCES = {
+    "match_id": "match_id", "src": "winner_id", "dst": "loser_id", "tournament": "tournament", "year": "year", "round": "tourn_round",
+    "round_order": "tourn_round_order", "score": "match_score", "tourn_ground": "tourn_ground",
+}
+
+
 def _edge_select(m: DataFrame, year_col: str) -> DataFrame:
-    return m.select(
-        "match_id",
-        F.col("winner_id").alias("src"),
-        F.col("loser_id").alias("dst"),
-        "tournament",
-        F.col(year_col).alias("year"),
-        F.col("tourn_round").alias("round"),
-        F.col("tourn_round_order").alias("round_order"),
-        F.col("match_score").alias("score"),
-        "tourn_ground",
-        F.lit(None).cast("date").alias("start_date"),
-        "tourn_id",
-    )
+    sources = EDGE_SOURCES | {"year": year_col}
+    found = [F.col(source).alias(name) for name, source in sources.items() if source in m.columns]
+    return m.select(*found, F.lit(None).cast("date").alias("start_date"), "tourn_id")
+
 
+# The raw columns that edges without round and score need.
+BARE = ("tourn_id", "tourn_year", "winner_id", "loser_id")
 
-def enrich_matches(raw_matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+
+def enrich_matches(raw_matches: DataFrame, raw_tournaments: DataFrame, *cols: str) -> DataFrame:
     """The edge table: each distinct match joined to its edition by event id and season.
 
     No match is dropped; tournament and ground are null without an edition.
-    Keeps ``tourn_id`` after the ten edge columns for edition-level analyses.
+    Keeps ``tourn_id`` after the ten edge columns for edition-level analyses.  If ``cols``
+    names raw match columns (``BARE`` at least), only these are read and shuffled.
     """
-    return edges_from(distinct_matches(raw_matches), raw_tournaments)
+    return edges_from(distinct_matches(raw_matches, *cols), raw_tournaments)
 
 
 def enrich_matches_by_id(raw_matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
@@ -113,9 +117,6 @@ def enrich_matches_by_id(raw_matches: DataFrame, raw_tournaments: DataFrame) ->
     return _edge_select(m, "edition_year")
 
 
-PROBLEMS = ("missing_player", "self_match", "missing_edition", "unknown_player", "unknown_edition")
-
-
 def with_problem(matches: DataFrame, raw_players: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
     """Add ``problem``: the first failing rule of each match, or null when the match is clean.
 
@@ -163,13 +164,8 @@ def edges_from(matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
 # -- graph-wide figures ----------------------------------------------------------
 def graph_size(raw_players: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Distinct players and distinct matches (dangling matches included), one row."""
-    spark = raw_players.sparkSession
-    raw_players.select("player_id").createOrReplaceTempView("__rally_players")
-    raw_matches.select("match_id").createOrReplaceTempView("__rally_matches")
-    return spark.sql(
-        "SELECT (SELECT count(DISTINCT player_id) FROM __rally_players) AS vertices, "
-        "(SELECT count(DISTINCT match_id) FROM __rally_matches) AS edges"
-    )
+    vertices = raw_players.agg(F.countDistinct("player_id").alias("vertices"))
+    return vertices.crossJoin(raw_matches.agg(F.countDistinct("match_id").alias("edges")))  # one row each
 
 
 def _sides(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -224,6 +220,15 @@ def rematch_pairs(raw_matches: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head(edges: DataFrame) -> DataFrame:
+    """Meetings and wins of each side for every pair of players on every surface."""
+    a = F.least("src", "dst")
+    pairs = edges.where("src != dst").groupBy(a.alias("player_a"), F.greatest("src", "dst").alias("player_b"), F.col("tourn_ground").alias("surface")).agg(
+        F.count("*").alias("meetings"), F.count_if(F.col("src") == a).alias("wins_a")
+    )
+    return pairs.withColumn("wins_b", F.col("meetings") - F.col("wins_a"))
+
+
 def surface_win_rates(edges: DataFrame) -> DataFrame:
     """Wins, losses and win rate per player and court surface over matches with a known edition."""
     e = edges.where(F.col("tourn_ground").isNotNull())
@@ -259,14 +264,14 @@ def _known_distinct_pairs(raw_matches: DataFrame, raw_players: DataFrame, keys:
     return m
 
 
-def world_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = 1e-4) -> DataFrame:
+def world_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = FIXED_POINT) -> DataFrame:
     """PageRank of every player over all distinct matches, loser to winner (rank flows to winners)."""
     m = _known_distinct_pairs(raw_matches, raw_players)
     e = m.select(F.col("loser_id").alias("src"), F.col("winner_id").alias("dst"))
     return pagerank(player_ids(raw_players), e, tol=tol, edges_known=True)
 
 
-def season_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = 1e-4) -> DataFrame:
+def season_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = FIXED_POINT) -> DataFrame:
     """PageRank within each season's graph of known, distinct players, loser to winner."""
     m = _known_distinct_pairs(raw_matches, raw_players).where(F.col("tourn_year").isNotNull())
     e = m.select(F.col("tourn_year").alias("year"), F.col("loser_id").alias("src"), F.col("winner_id").alias("dst"))
@@ -318,6 +323,14 @@ def tournament_results(edges: DataFrame, players: DataFrame, tournament: str, ye
     )
 
 
+def finale_matches(raw_matches: DataFrame, raw_tournaments: DataFrame, finale_type: str = FINALE_TYPE) -> DataFrame:
+    """Edges of the finale editions alone, picked before copies are removed, with their rounds."""
+    editions = raw_tournaments.where(F.col("tourn_type") == finale_type).select(
+        "tourn_id", F.col("tourn_start_year").alias("tourn_year")
+    )
+    return enrich_matches(raw_matches.join(editions, ["tourn_id", "tourn_year"], "left_semi"), raw_tournaments, *BARE, "tourn_round")
+
+
 def group_stage(edges: DataFrame, raw_tournaments: DataFrame, finale_type: str = FINALE_TYPE) -> DataFrame:
     """Group-stage matches of every finale edition, or all its matches if no round looks like one.
 
@@ -367,6 +380,65 @@ def group_qualifiers(stage: DataFrame, players: DataFrame, n: int = 2, groups: D
     )
 
 
+def round_robin_table(stage: DataFrame, groups: DataFrame) -> DataFrame:
+    """Wins of each member of a finale group over each other member, 0 if none."""
+    a = groups.select(*EDITION, "component", F.col("id").alias("player_id"), F.col("name").alias("player"))
+    b = groups.select(*EDITION, "component", F.col("id").alias("opponent_id"), F.col("name").alias("opponent"))
+    wins = stage.groupBy(*EDITION, F.col("src").alias("player_id"), F.col("dst").alias("opponent_id")).agg(F.countDistinct("match_id").alias("wins"))
+    table = a.join(b, [*EDITION, "component"]).where("player_id != opponent_id")
+    return table.join(wins, [*EDITION, "player_id", "opponent_id"], "left").fillna(0, ["wins"]).select(
+        *EDITION, "component", "player_id", "player", "opponent_id", "opponent", "wins"
+    )
+
+
+def winner_audit(raw_tournaments: DataFrame, raw_matches: DataFrame) -> DataFrame:
+    """Champion and runner-up of every edition by its final, beside the winner that the tournament table records."""
+    finals = distinct_matches(raw_matches.where("tourn_round_order = 1"), *BARE).groupBy("tourn_id", F.col("tourn_year").alias("year")).agg(
+        F.count("*").alias("finals"), F.max("winner_id").alias("champion"), F.max("loser_id").alias("runner_up")
+    )
+    t = raw_tournaments.select(
+        "tourn_id", F.col("tourn_start_year").alias("year"), F.col("tourn_name").alias("tournament"), F.col("winner_id").alias("recorded_winner")
+    )
+    single = F.col("finals") == 1
+    status = (
+        F.when(F.col("finals") == 0, "no_final").when(F.col("finals") > 1, "several_finals")
+        .when(F.col("champion").isNull() | F.col("recorded_winner").isNull(), "unknown")
+        .when(F.col("champion") == F.col("recorded_winner"), "confirmed").otherwise("contradicted")
+    )
+    joined = t.join(finals, ["tourn_id", "year"], "left").fillna(0, ["finals"])
+    return joined.select(
+        "tourn_id", "year", "tournament", "finals", F.when(single, F.col("champion")).alias("champion"),
+        F.when(single, F.col("runner_up")).alias("runner_up"), "recorded_winner", status.alias("status"),
+    )
+
+
+# One set: games of both sides with one or two digits each, then perhaps the tie-break in brackets.
+SET_TEXT = r"([0-9]{2}|[0-9]{4})(\([0-9]{1,3}\))?"
+
+
+def parsed_scores(raw_matches: DataFrame) -> DataFrame:
+    """How each match ended, and its sets as numbers."""
+    m = distinct_matches(raw_matches, "match_score").select("match_id", F.upper(F.trim("match_score")).alias("text"))
+    text = F.col("text")
+    outcome = (
+        F.when(text.isNull() | (text == ""), "missing").when(text == "W/O", "walkover")
+        .when(text.rlike(rf"^{SET_TEXT}( +{SET_TEXT})*\z"), "completed").when(text.rlike(rf"^{SET_TEXT}( +{SET_TEXT})* +RET\z"), "retired")
+        .otherwise("unreadable")
+    )
+
+    def one_set(x):
+        games = F.regexp_extract(x, "^[0-9]+", 0)
+        half = (F.length(games) / 2).cast("int")
+        return F.struct(
+            games.substr(F.lit(1), half).try_cast("int").alias("won"), games.substr(half + 1, half).try_cast("int").alias("lost"),
+            F.regexp_extract(x, r"\(([0-9]+)\)", 1).try_cast("int").alias("tiebreak"),
+        )
+
+    words = F.filter(F.split("text", " +"), lambda x: ~x.isin("RET", "W/O"))
+    sets = F.when(F.col("outcome").isin("completed", "retired", "walkover"), F.transform(words, one_set))
+    return m.withColumn("outcome", outcome).select("match_id", "outcome", sets.alias("sets"))
+
+
 # -- major events ---------------------------------------------------------------
 def major_names(raw_tournaments: DataFrame, year: int = 2020, fragments: Sequence[str] = MAJOR_NAME_FRAGMENTS) -> DataFrame:
     """Distinct names of the season's tournaments whose name contains a fragment."""
@@ -398,12 +470,8 @@ def major_subgraph_by_type(
 
 def subgraph_size(sub: DataFrame, players: DataFrame) -> DataFrame:
     """Known players and all matches of an edge subset, one row."""
-    spark = sub.sparkSession
-    sub.createOrReplaceTempView("__rally_sub")
-    endpoints(sub).join(players.select("id"), "id", "left_semi").createOrReplaceTempView("__rally_sub_players")
-    return spark.sql(
-        "SELECT (SELECT count(*) FROM __rally_sub_players) AS players, (SELECT count(*) FROM __rally_sub) AS matches"
-    )
+    known = endpoints(sub).join(players.select("id"), "id", "left_semi")
+    return known.agg(F.count("*").alias("players")).crossJoin(sub.agg(F.count("*").alias("matches")))  # one row each
 
 
 def top_winners(sub: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
@@ -414,7 +482,7 @@ def top_winners(sub: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "name", F.col("wins").cast("long").alias("wins"))
 
 
-def top_pagerank(sub: DataFrame, players: DataFrame, k: int = 10, tol: float = 1e-4) -> DataFrame:
+def top_pagerank(sub: DataFrame, players: DataFrame, k: int = 10, tol: float = FIXED_POINT) -> DataFrame:
     """The ``k`` highest PageRanks in an edge subset, edges winner to loser as stored.
 
     In this direction rank flows to losers (the by-name major ranking); see

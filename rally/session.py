@@ -21,16 +21,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``).  When neither is set, a ``_checkpoints`` folder under
-    :func:`output_root` is used: like the warehouse, it is shared storage on a
-    cluster, never a machine-local temporary folder.
+    :func:`output_root` is used; on a cluster that must be shared storage, and a
+    local one is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    # unset: fall back to a folder under the output root (the warehouse by default), never a local temp dir
-    sc.setCheckpointDir(conf or f"{output_root(spark)}/_checkpoints")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{output_root(spark)}/_checkpoints"
+        if not sc.master.startswith("local") and _is_local(spark, folder):
+            raise RuntimeError(f"{folder} is on a local disk, which other machines cannot read: set spark.checkpoint.dir to a shared folder")
+    sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 
 
@@ -63,6 +66,10 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _is_local(spark: SparkSession, path: str) -> bool:
+    return _hadoop_path(spark, path)[1].getScheme() == "file"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))

@@ -9,6 +9,9 @@ schemas (header row, quoted fields, empty fields read as null).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rally.session import path_exists
 
 # Column names and types of the raw files, in file order.
 PLAYER_OVERVIEWS = (
@@ -50,36 +53,31 @@ def read_table(spark: SparkSession, path: str, schema: str, fmt: str = "parquet"
     """Read one raw table with a fixed schema.
 
     ``fmt`` is ``parquet`` (the default) or ``csv``; CSV files must carry a
-    header row.  Values that do not fit the declared type fail the read for
+    header row, may have line breaks within quotes, and read empty fields as null.  Values that do not fit the declared type fail the read for
     Parquet; for CSV they become null, as the lenient parsers downstream expect.
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return (
-            reader.option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("multiLine", False)
-            .option("escape", '"')
-            .csv(path)
-        )
+        table = reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        text = [c for c, kind in table.dtypes if kind == "string"]
+        return table.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file with a header and inferred types (an extra pass over the file)."""
-    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table in a folder of ``<name>.parquet`` files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named raw table from ``data_dir`` with its fixed schema."""
-    return read_table(spark, table_path(data_dir, name), SCHEMAS[name])
+    """Read the named raw table from ``data_dir`` with its fixed schema: its Parquet file, or else its CSV file."""
+    path = table_path(data_dir, name)
+    csv = path.removesuffix("parquet") + "csv"
+    if not path_exists(spark, path) and path_exists(spark, csv):
+        return read_table(spark, csv, SCHEMAS[name], "csv")
+    return read_table(spark, path, SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()[:10]
+    if isinstance(v, list):
+        return [x.asDict() if hasattr(x, "asDict") else x for x in v]
     if hasattr(v, "item"):
         return v.item()
     return v

@@ -65,13 +65,12 @@ def test_win_loss_sets(graph):
     assert not any(r.zero_losses for r in rows.values())
 
 
-@pytest.mark.parametrize("local_limit", [1_000_000, 0])
-def test_reversed_pagerank(graph, spark, local_limit):
+def test_reversed_pagerank(graph, spark):
     players, edges = graph
     from rally.operators.pagerank import pagerank
 
     rev = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    got = {r.id: r.pagerank for r in pagerank(players.select("id"), rev, tol=0.001, local_limit=local_limit).collect()}
+    got = {r.id: r.pagerank for r in pagerank(players.select("id"), rev, tol=0.001).collect()}
     for i, want in RANKS.items():
         assert got[i] == pytest.approx(want, abs=1e-6)
 

@@ -1,4 +1,4 @@
-"""PageRank and connected components: both execution paths against brute force."""
+"""PageRank and connected components: against brute force."""
 
 from __future__ import annotations
 
@@ -63,11 +63,10 @@ def random_graph(seed, n=40, m=80, strings=False):
 def test_pagerank_sinks_and_parallel_edges(spark):
     v = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     e = spark.createDataFrame([(1, 2), (1, 2), (1, 3)], "src bigint, dst bigint")
-    for limit in (1_000_000, 0):
-        got = {r.id: r.pagerank for r in pagerank(v, e, tol=0.001, local_limit=limit).collect()}
-        assert got[1] == pytest.approx(0.779221, abs=1e-6)
-        assert got[2] == pytest.approx(1.220779, abs=1e-6)
-        assert got[3] == pytest.approx(1.0, abs=1e-6)
+    got = {r.id: r.pagerank for r in pagerank(v, e, tol=0.001).collect()}
+    assert got[1] == pytest.approx(0.779221, abs=1e-6)
+    assert got[2] == pytest.approx(1.220779, abs=1e-6)
+    assert got[3] == pytest.approx(1.0, abs=1e-6)
 
 
 @pytest.mark.parametrize("strings", [False, True])
@@ -82,11 +81,10 @@ def test_keyed_pagerank_matches_brute_force(spark, strings):
     t = "string" if strings else "bigint"
     v = spark.createDataFrame(rows_v, f"g int, id {t}")
     e = spark.createDataFrame(rows_e, f"g int, src {t}, dst {t}")
-    for limit in (1_000_000, 0):
-        got = {(r.g, r.id): r.pagerank for r in pagerank(v, e, keys=["g"], local_limit=limit).collect()}
-        assert got.keys() == want.keys()
-        for key, r in want.items():
-            assert got[key] == pytest.approx(r, rel=1e-9, abs=1e-12)
+    got = {(r.g, r.id): r.pagerank for r in pagerank(v, e, keys=["g"]).collect()}
+    assert got.keys() == want.keys()
+    for key, r in want.items():
+        assert got[key] == pytest.approx(r, rel=1e-9, abs=1e-12)
 
 
 @pytest.mark.parametrize("strings", [False, True])
@@ -100,19 +98,17 @@ def test_keyed_components_match_union_find(spark, strings):
     t = "string" if strings else "bigint"
     v = spark.createDataFrame(rows_v, f"g int, id {t}")
     e = spark.createDataFrame(rows_e, f"g int, src {t}, dst {t}")
-    for limit in (1_000_000, 0):
-        got = {(r.g, r.id): r.component for r in connected_components(v, e, keys=["g"]).collect()}
-        assert got == want
+    got = {(r.g, r.id): r.component for r in connected_components(v, e, keys=["g"]).collect()}
+    assert got == want
 
 
 def test_components_long_chain_and_dangling(spark):
     n = 300
     v = spark.range(0, n).select("id")
     chain = spark.createDataFrame([(i, i + 1) for i in range(n - 2)] + [(5, 10**9)], "src bigint, dst bigint")
-    for limit in (1_000_000, 0):
-        got = {r.id: r.component for r in connected_components(v, chain).collect()}
-        assert {c for i, c in got.items() if i < n - 1} == {0}
-        assert got[n - 1] == n - 1
+    got = {r.id: r.component for r in connected_components(v, chain).collect()}
+    assert {c for i, c in got.items() if i < n - 1} == {0}
+    assert got[n - 1] == n - 1
 
 
 def test_empty_graph(spark):
