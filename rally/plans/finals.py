@@ -191,7 +191,7 @@ def top_influence(players: DataFrame, edges: DataFrame, k: int = 3, tol: float =
 
 def finals_pagerank(players: DataFrame, edges: DataFrame, tol: float = 1e-7) -> DataFrame:
     """PageRank over all events as one graph, every player a vertex, rank flowing to winners."""
-    return pagerank(players.select("id"), reversed_known(players, edges, []), tol=tol, edges_known=True)
+    return pagerank(players.select("id"), reversed_known(players, edges, []), tol=tol, edges_known=True, exact=True)
 
 
 def finals_components(players: DataFrame, edges: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from rally.operators.relational import top_k, top_n_per_group
 
 EDGE_COLUMNS = ["match_id", "src", "dst", "tournament", "year", "round", "round_order", "score", "tourn_ground", "start_date"]
 FINALE_TYPE = "Tour Finals"
-# Changes of a rank below this stop propagating: ranks are then right to about five digits.
+# Largest change at which ranks count as settled: they are then right to about five digits.
 FIXED_POINT = 1e-7
 # Name fragments that mark a major event when majors are chosen by name (case-sensitive).
 MAJOR_NAME_FRAGMENTS = ("Grand Slam", "Masters", "500")
@@ -268,7 +268,7 @@ def world_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float =
     """PageRank of every player over all distinct matches, loser to winner (rank flows to winners)."""
     m = _known_distinct_pairs(raw_matches, raw_players)
     e = m.select(F.col("loser_id").alias("src"), F.col("winner_id").alias("dst"))
-    return pagerank(player_ids(raw_players), e, tol=tol, edges_known=True)
+    return pagerank(player_ids(raw_players), e, tol=tol, edges_known=True, exact=True)
 
 
 def season_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = FIXED_POINT) -> DataFrame:
@@ -276,7 +276,7 @@ def season_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float =
     m = _known_distinct_pairs(raw_matches, raw_players).where(F.col("tourn_year").isNotNull())
     e = m.select(F.col("tourn_year").alias("year"), F.col("loser_id").alias("src"), F.col("winner_id").alias("dst"))
     verts = endpoints(e, ["year"])
-    return pagerank(verts, e, keys=["year"], tol=tol, edges_known=True).select("year", "id", "pagerank")
+    return pagerank(verts, e, keys=["year"], tol=tol, edges_known=True, exact=True).select("year", "id", "pagerank")
 
 
 def world_components(raw_matches: DataFrame, raw_players: DataFrame) -> DataFrame:
@@ -489,7 +489,7 @@ def top_pagerank(sub: DataFrame, players: DataFrame, k: int = 10, tol: float = F
     :func:`world_pagerank` for the winner-ward ranking.
     """
     verts = endpoints(sub).join(players.select("id"), "id", "left_semi")
-    pr = pagerank(verts, sub.select("src", "dst"), tol=tol)
+    pr = pagerank(verts, sub.select("src", "dst"), tol=tol, exact=True)
     named = pr.join(players.select("id", "name"), "id")
     top = top_k(named, [F.round("pagerank", 9).desc(), F.col("id").asc()], k)
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "name", "pagerank")

@@ -87,6 +87,20 @@ def test_keyed_pagerank_matches_brute_force(spark, strings):
         assert got[key] == pytest.approx(r, rel=1e-9, abs=1e-12)
 
 
+def test_exact_pagerank_solves_the_equation(spark):
+    rows_v, rows_e, want = [], [], {}
+    for g in range(4):
+        ids, edges = random_graph(g, n=10 + 30 * g, m=40 + 90 * g)
+        rows_v += [(g, i) for i in ids]
+        rows_e += [(g, s, d) for s, d in edges]
+        want.update({(g, k): r for k, r in brute_pagerank(ids, edges, tol=1e-12).items()})
+    v = spark.createDataFrame(rows_v, "g int, id bigint")
+    e = spark.createDataFrame(rows_e, "g int, src bigint, dst bigint")
+    got = {(r.g, r.id): r.pagerank for r in pagerank(v, e, keys=["g"], tol=1e-7, max_rounds=80, exact=True).collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[key] - r) for key, r in want.items()) < 1e-5
+
+
 @pytest.mark.parametrize("strings", [False, True])
 def test_keyed_components_match_union_find(spark, strings):
     rows_v, rows_e, want = [], [], {}
