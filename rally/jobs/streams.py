@@ -12,19 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rally.session import new_table_path, output_root
 from rally.sources.raw import load
-from rally.streaming.matches import IngestPaths, current_counts, start_ingest, start_win_counts
+from rally.streaming.matches import current_counts, ingested_edges, start_ingest, start_win_counts
 
 
 def incremental_match_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Stream match files into the enriched edge table, de-duplicated and validated."""
     base = run_dir or new_table_path(out_root or output_root(spark), "match_ingest")
-    paths = IngestPaths(f"{base}/edges", f"{base}/quarantine", f"{base}/_checkpoints")
-    queries = start_ingest(
-        spark, data_dir, load(spark, data_dir, "player_overviews"), load(spark, data_dir, "tournaments"), paths
-    )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(paths.edges)
+    start_ingest(
+        spark, data_dir, load(spark, data_dir, "player_overviews"), load(spark, data_dir, "tournaments"),
+        f"{base}/matches", f"{base}/_checkpoint",
+    ).awaitTermination()
+    return ingested_edges(spark, f"{base}/matches")
 
 
 def streaming_win_counts(spark: SparkSession, data_dir: str, out_root: str | None = None, run_dir: str | None = None) -> DataFrame:

@@ -81,7 +81,8 @@ EDGE_SOURCES = {
 }
 
 
-def _edge_select(m: DataFrame, year_col: str) -> DataFrame:
+def edge_columns(m: DataFrame, year_col: str = "tourn_year") -> DataFrame:
+    """Matches that know their edition, under the names of the edge table."""
     sources = EDGE_SOURCES | {"year": year_col}
     found = [F.col(source).alias(name) for name, source in sources.items() if source in m.columns]
     return m.select(*found, F.lit(None).cast("date").alias("start_date"), "tourn_id")
@@ -114,7 +115,7 @@ def enrich_matches_by_id(raw_matches: DataFrame, raw_tournaments: DataFrame) ->
         "tourn_ground",
     )
     m = distinct_matches(raw_matches).join(t, "tourn_id", "left")
-    return _edge_select(m, "edition_year")
+    return edge_columns(m, "edition_year")
 
 
 def with_problem(matches: DataFrame, raw_players: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
@@ -150,15 +151,20 @@ def validate_matches(raw_matches: DataFrame, raw_players: DataFrame, raw_tournam
     return with_problem(m, raw_players, raw_tournaments).select("match_id", "problem")
 
 
-def edges_from(matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
-    """Edge rows for already de-duplicated matches, joined to editions by event and season."""
+def with_edition(matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+    """Add the tournament's name and ground, joined by event and season."""
     t = raw_tournaments.select(
         "tourn_id",
         F.col("tourn_start_year").alias("tourn_year"),
         F.col("tourn_name").alias("tournament"),
         "tourn_ground",
     )
-    return _edge_select(matches.join(t, ["tourn_id", "tourn_year"], "left"), "tourn_year")
+    return matches.join(t, ["tourn_id", "tourn_year"], "left")
+
+
+def edges_from(matches: DataFrame, raw_tournaments: DataFrame) -> DataFrame:
+    """Edge rows for already de-duplicated matches, joined to editions by event and season."""
+    return edge_columns(with_edition(matches, raw_tournaments))
 
 
 # -- graph-wide figures ----------------------------------------------------------

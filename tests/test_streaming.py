@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rally.plans import season
 from rally.sources.raw import load
-from rally.streaming.matches import IngestPaths, current_counts, start_ingest, start_win_counts
+from rally.streaming.matches import current_counts, ingested_edges, quarantined_matches, start_ingest, start_win_counts
 
 
 def _split_into_files(spark, data_root, folder, which=range(4)):
@@ -27,25 +29,41 @@ def test_ingest_survives_restart(spark, data_root):
     players = load(spark, f"{data_root}/sf0.001", "player_overviews")
     tourns = load(spark, f"{data_root}/sf0.001", "tournaments")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    paths = IngestPaths(f"{out}/edges", f"{out}/quarantine", f"{out}/ckpt")
+    ingest = lambda: start_ingest(spark, stream_dir, players, tourns, f"{out}/matches", f"{out}/ckpt", max_files_per_trigger=1)
     # the job stops after the first two files; two more arrive; it resumes from its checkpoint
-    for q in start_ingest(spark, stream_dir, players, tourns, paths, max_files_per_trigger=1):
-        q.awaitTermination()
-    first = spark.read.parquet(paths.edges).count()
+    ingest().awaitTermination()
+    first = ingested_edges(spark, f"{out}/matches").count()
     _split_into_files(spark, data_root, stream_dir, which=[2, 3])
-    for q in start_ingest(spark, stream_dir, players, tourns, paths, max_files_per_trigger=1):
-        q.awaitTermination()
-    got = spark.read.parquet(paths.edges)
+    ingest().awaitTermination()
+    got = ingested_edges(spark, f"{out}/matches")
     problems = season.validate_matches(raw, players, tourns)
     want = season.enrich_matches(raw, tourns).join(problems.where(F.col("problem").isNull()), "match_id", "left_semi")
     assert 0 < first < got.count()
     assert got.count() == got.select("match_id").distinct().count()
     assert got.select("match_id").subtract(want.select("match_id")).count() == 0
     assert want.select("match_id").subtract(got.select("match_id")).count() == 0
-    bad = spark.read.parquet(paths.quarantine)
+    bad = quarantined_matches(spark, f"{out}/matches")
     assert bad.count() == problems.where(F.col("problem").isNotNull()).count()
 
 
+def test_ingest_resumes_after_a_failure_inside_a_batch(spark, data_root):
+    stream_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_into_files(spark, data_root, stream_dir)
+    players = load(spark, f"{data_root}/sf0.001", "player_overviews")
+    tourns = load(spark, f"{data_root}/sf0.001", "tournaments")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fails = F.raise_error(F.lit("stopped by the test")).cast("string")
+    # made up for the test: a lookup that breaks as soon as a batch reads it
+    broken = tourns.withColumn("tourn_name", F.when(F.col("tourn_id") > 0, fails))
+    with pytest.raises(StreamingQueryException):
+        start_ingest(spark, stream_dir, players, broken, f"{out}/matches", f"{out}/ckpt", max_files_per_trigger=2).awaitTermination()
+    start_ingest(spark, stream_dir, players, tourns, f"{out}/matches", f"{out}/ckpt", max_files_per_trigger=2).awaitTermination()
+    got = ingested_edges(spark, f"{out}/matches")
+    problems = season.validate_matches(load(spark, f"{data_root}/sf0.001", "match_scores"), players, tourns)
+    want = problems.where("problem is null").select("match_id")
+    assert got.select("match_id").exceptAll(want).isEmpty() and want.exceptAll(got.select("match_id")).isEmpty()
+
+
 def test_win_counts_match_batch(spark, data_root):
     stream_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = _split_into_files(spark, data_root, stream_dir, which=[0, 1, 2])
