@@ -38,3 +38,31 @@ def test_cross_validation_mechanics(spark, data_root):
     assert res.best_index == min(range(2), key=lambda i: (res.mean_rmse[i], i))
     table = pm.grid_table(spark, res).collect()
     assert [(r.max_iter, r.max_depth) for r in table] == [(3, 2), (3, 3)]
+
+
+def test_kept_model_is_found_again_and_a_new_grid_is_tuned_afresh(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    monkeypatch.setattr(pm, "GRID", {"maxIter": (2,), "maxDepth": (2, 3), "stepSize": (0.1,)})
+    grid = jobs.cross_validate_grid(spark, data_dir).collect()
+    path = jobs._tune(spark, data_dir)
+    assert path == jobs._tune(spark, data_dir)
+    best = jobs.best_model(spark, data_dir).first()
+    assert best.cv_rmse == min(r.mean_rmse for r in grid) and len(grid) == 2
+    scores = jobs.score_listings(spark, data_dir)
+    assert scores.count() == jobs._clean(spark, data_dir).count()
+    assert scores.where("predicted_price is null or abs(ln(predicted_price) - predicted_log_price) > 1e-9").isEmpty()
+
+    monkeypatch.setattr(pm, "GRID", {"maxIter": (3,), "maxDepth": (2,), "stepSize": (0.1,)})
+    assert jobs._tune(spark, data_dir) != path
+    assert [r.max_iter for r in jobs.cross_validate_grid(spark, data_dir).collect()] == [3]
+
+
+def test_whole_price_job(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(pm, "GRID", {"maxIter": (3,), "maxDepth": (3,), "stepSize": (0.1,)})
+    data_dir = f"{data_root}/sf0.001"
+    prices = jobs.listing_price_model(spark, data_dir, str(tmp_path))
+    test = jobs.train_test_split(spark, data_dir).where("fold = 'test'")
+    assert prices.count() == test.count() == prices.join(test, "listing_id", "left_semi").count()
+    assert prices.where("predicted_price is null or predicted_price <= 0").isEmpty()
+    metrics = spark.read.parquet(f"{tmp_path}/listing_model_metrics/*").first()
+    assert 0 < metrics.test_rmse_log and 0 < metrics.test_mae_price <= metrics.test_rmse_price
