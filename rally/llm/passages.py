@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rally.llm.tables import documents_of, small_side
@@ -160,14 +160,28 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     whole = known.where("doc_id > earliest").select("doc_id", "low", "high")
 
     open_ = known.where("doc_id = earliest").join(several, "around", "left_semi")
-    spans = open_.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans")).checkpoint()
+    spans = open_.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = spans.withColumn("spans", merged("spans")).checkpoint()
     single = _windows(docs.join(small_side(spans), "doc_id"), size).checkpoint()
     earliest = single.groupBy("h1", "h2").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("b"))
     part = (
         single.join(earliest.where("earliest < b").drop("b"), ["h1", "h2"])
         .where("doc_id > earliest").select("doc_id", "low", F.col("low").alias("high"))
     )
-    return whole.unionByName(part).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = whole.unionByName(part).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    return spans.withColumn("spans", merged("spans"))
+
+
+def merged(spans: str) -> Column:
+    """The ranges of a column with those joined that touch or overlap; a passage of many windows becomes one range."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["low"].alias("low"), F.greatest(last["high"], span["high"]).alias("high"))
+        joins = F.coalesce(span["low"] <= last["high"] + 1, F.lit(False))
+        return F.when(joins, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<low:int,high:int>>"), add)
 
 
 def without(text: bytes, low: np.ndarray, high: np.ndarray, size: int, layout: bool) -> tuple[bytes, int, int]:

@@ -8,7 +8,8 @@ import xxhash
 
 from rally.llm.lines import remove_repeated_lines
 from rally.llm.near_duplicates import at_anchors, near_duplicate_groups, simhash, split_hot_anchors
-from rally.llm.passages import remove_repeated_passages
+from rally.llm.passages import merged, remove_repeated_passages
+from rally.llm.tables import small_side
 
 BLANK = " \t\n\r\v\f"
 
@@ -36,6 +37,23 @@ def test_passages_keep_the_layout_of_what_stays(spark):
     assert got == {1: rows[0][1], 2: "x\t y\n  z", 3: rows[2][1]}
 
 
+def test_touching_ranges_are_merged(spark):
+    rows = [(1, [(7, 9), (0, 3), (4, 4), (20, 30), (22, 25), (11, 12)]), (2, []), (3, [(5, 5)])]
+    table = spark.createDataFrame(rows, "doc_id long, spans array<struct<low:int,high:int>>")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in table.withColumn("spans", merged("spans")).collect()}
+    assert got == {1: [(0, 4), (7, 9), (11, 12), (20, 30)], 2: [], 3: [(5, 5)]}
+
+
+def test_only_small_tables_are_marked_for_broadcast(spark):
+    table = spark.createDataFrame([(1, [1] * 100), (2, None)], "doc_id long, starts array<int>")
+
+    def marked(most):
+        return "broadcast" in small_side(table, most)._jdf.queryExecution().logical().toString()
+
+    assert marked(10_000) and not marked(3_000)
+    assert small_side(table.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("run", [1, 3])
 def test_lines_match_brute_force(docs, corpus, run):
     first: dict[tuple, tuple] = {}
