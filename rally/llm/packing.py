@@ -2,8 +2,9 @@
 
 Texts are encoded, ended with an end id and cut into pieces of at most ``length`` tokens.  Packing works on the
 histogram of piece lengths alone, which has at most ``length`` entries however large the corpus is: lengths are
-placed longest first, each into the packs that are shortest so far, and packs with the same contents are one
-pattern with a count.  Patterns are then joined back to the pieces by their rank among pieces of equal length.
+placed longest first, each into the packs that are shortest so far; new packs are opened only for the tokens that
+are still to come.  Packs with the same contents are one pattern with a count.  Patterns are then joined back to the
+pieces by their rank among pieces of equal length.
 """
 
 from __future__ import annotations
@@ -86,19 +87,22 @@ def pack_lengths(histogram: dict[int, int], length: int) -> list[tuple[int, int,
     rank on go to consecutive sequences, at that offset.
     """
     packs: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)  # by free tokens: contents and count
+    unplaced = sum(size * n for size, n in histogram.items())
     for size in sorted(histogram, reverse=True):
         left = histogram[size]
         while left:
             free = max((f for f, p in packs.items() if p), default=0)  # the shortest packs
-            if free < size:
-                packs[length - size].append(((size,), left))
-                break
+            if free < size:  # open as many as the tokens to come will fill, but enough for this size
+                room = sum(f * count for f, p in packs.items() for _, count in p)
+                packs[length].append(((), max(-(-left // (length // size)), min(left, (unplaced - room) // length))))
+                continue
             contents, count = packs[free].pop()
             used = min(left, count)
             if count > used:
                 packs[free].append((contents, count - used))
             packs[free - size].append(((*contents, size), used))
             left -= used
+            unplaced -= used * size
     rows, sequence, rank = [], 0, defaultdict(int)
     for free in sorted(packs):
         for contents, count in packs[free]:

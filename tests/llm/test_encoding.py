@@ -69,6 +69,16 @@ def test_packing_wastes_little():
     assert {n: sum(p[2] for p in places if p[0] == n) for n in histogram} == histogram
 
 
+@pytest.mark.parametrize(
+    ("histogram", "most"),
+    [({300: 9001}, 3001), ({1: 1_000_000}, 977), ({400: 1000, 300: 2000}, 1020), ({700: 10, 300: 9000, 1: 50}, 3007), ({1024: 3, 513: 5}, 8)],
+)
+def test_pieces_of_one_length_share_sequences(histogram, most):
+    places = pack_lengths(histogram, 1024)
+    assert max(first + count for _, _, count, first, _ in places) <= most
+    assert {n: sum(p[2] for p in places if p[0] == n) for n in histogram} == histogram
+
+
 def with_character_map() -> bytes:
     """The model with a normaliser that rewrites characters and squeezes white space."""
     from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
