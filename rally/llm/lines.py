@@ -1,15 +1,19 @@
 """Removal of runs of lines that already occurred, found by winnowing.
 
-The lines of a document are hashed and blank lines left aside.  From every ``run`` consecutive lines the one
-with the smallest hash is selected, so any two equal runs select the same line.  Selected lines that occur more
-than once in the corpus are joined, and the match is extended to both sides by comparing the lines around them.
-Each run keeps its first occurrence, by ``doc_id`` and then by place; later ones are deleted.
+The lines of a document are hashed and blank lines left aside.  A run counts once it has enough lines or enough words,
+so that a long line counts alone while a very short one may recur by chance.  From every shortest run that counts, the
+line with the smallest hash is selected, so any two equal runs select the same line.  Runs whose selected line occurs
+more than once in the corpus are compared as a whole.  Each run keeps its first occurrence, by ``doc_id`` and then by
+place; later ones are deleted.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,66 +24,94 @@ from rally.llm.text import slices
 from rally.session import checkpoint_root
 
 
-def selected(hashes: list[int], run: int) -> Iterator[tuple[int, int, int]]:
-    """Each selected line with the first and last of the windows that selected it."""
-    at, since = -1, 0
-    for start in range(len(hashes) - run + 1):
-        least = min(range(start, start + run), key=hashes.__getitem__)
-        if least != at:
-            if at >= 0:
-                yield at, since, start - 1
-            at, since = least, start
-    if at >= 0:
-        yield at, since, len(hashes) - run
+# A run counts from so many lines or words on, unless the caller says otherwise.
+LINES, WORDS = 3, 8
 
 
-def _selected_lines(docs: DataFrame, run: int) -> DataFrame:
+def shortest_runs(sizes: list[int], run: int | None, words: int | None) -> list[tuple[int, int]]:
+    """First line and end of the shortest runs that count, from each line on and back from each line.
+
+    ``sizes`` are the words of each line.  Together these runs cover every line of any longer run, inside that run.
+    """
+    n, total = len(sizes), [0, *accumulate(sizes)]
+
+    def counts(low: int, high: int) -> bool:
+        return (run is not None and high - low >= run) or (words is not None and total[high] - total[low] >= words)
+
+    found, high = set(), 1
+    for low in range(n):
+        high = max(high, low + 1)
+        while high < n and not counts(low, high):
+            high += 1
+        if not counts(low, high):
+            break
+        found.add((low, high))
+    low = 0
+    for high in range(1, n + 1):
+        while low + 1 < high and counts(low + 1, high):
+            low += 1
+        if counts(low, high):
+            found.add((low, high))
+    return sorted(found)
+
+
+def _selected_lines(docs: DataFrame, run: int | None, words: int | None) -> DataFrame:
+    """Every selected line with the shortest runs that selected it."""
+    kinds = {"line": pa.int64(), "doc_id": pa.int64(), "runs": pa.list_(pa.struct({"lines": pa.int64(), "low": pa.int32(), "size": pa.int32()}))}
+
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
-                lines = [xxhash.xxh64_intdigest(x) - 2**63 for x in map(bytes.strip, (text or b"").split(b"\n")) if x]
-                rows += [(lines[at], doc, low, lines[low : high + run]) for at, low, high in selected(lines, run)]
-            columns = zip(*rows) if rows else ([], [], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["line", "doc_id", "low", "around"])
-
-    return docs.mapInArrow(find, "line long, doc_id long, low int, around array<long>")
-
-
-def repeated_lines(docs: DataFrame, run: int) -> DataFrame:
-    """``doc_id`` and ``starts``, the first lines (counted without blank ones) of runs that occurred before."""
-    table = _selected_lines(documents_of(docs).where("doc_id is not null"), run).checkpoint()
+                full = [x for x in map(bytes.strip, (text or b"").split(b"\n")) if x]
+                digests = b"".join(map(xxhash.xxh3_128_digest, full))
+                hashes = np.frombuffer(digests, "<i8")[::2].tolist()
+                found = defaultdict(list)
+                for low, high in shortest_runs([len(x.split()) for x in full], run, words):
+                    lines = xxhash.xxh3_64_intdigest(digests[16 * low : 16 * high]) - 2**63
+                    found[min(range(low, high), key=hashes.__getitem__)].append((lines, low, high - low))
+                rows += [(hashes[at], doc, own) for at, own in found.items()]
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=[*kinds])
+
+    return docs.mapInArrow(find, "line long, doc_id long, runs array<struct<lines:long,low:int,size:int>>")
+
+
+def repeated_lines(docs: DataFrame, run: int | None, words: int | None) -> DataFrame:
+    """``doc_id`` and ``runs`` that occurred before: their first lines (counted without blank ones) and sizes."""
+    table = _selected_lines(documents_of(docs).where("doc_id is not null"), run, words).checkpoint()
     shared = table.groupBy("line").count().where("count > 1").select("line").checkpoint()
     runs = (
-        table.join(shared, "line", "left_semi")
-        .select("doc_id", "low", "around", F.explode(F.sequence(F.lit(0), F.size("around") - run)).alias("step"))
-        .select(F.slice("around", F.col("step") + 1, run).alias("lines"), F.struct("doc_id", (F.col("low") + F.col("step")).alias("start")).alias("place"))
+        table.join(shared, "line", "left_semi").select("line", "doc_id", F.inline("runs"))
+        .select("line", "lines", "size", F.struct("doc_id", "low").alias("place"))
     )
-    first = runs.groupBy("lines").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = runs.join(first, "lines").where("place > first")
-    return later.groupBy("place.doc_id").agg(F.collect_set("place.start").alias("starts"))
+    first = runs.groupBy("line", "lines").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = runs.join(first, ["line", "lines"]).where("place > first")
+    return later.groupBy("place.doc_id").agg(F.collect_set(F.struct("place.low", "size")).alias("runs"))
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
-    """Delete each run of ``run`` or more lines that occurred before, in an earlier document or earlier in the same one.
+def remove_repeated_lines(docs: DataFrame, run: int | None = None, words: int | None = None) -> DataFrame:
+    """Delete each run of lines that occurred before, in an earlier document or earlier in the same one.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id``, ``text``, ``n_lines``
-    and ``n_removed``, counting lines that are not blank.  Lines are compared without surrounding white space.
-    A null text counts as empty, a document of fewer than ``run`` lines never changes, and a row with a null
-    ``doc_id`` is neither changed nor compared.  Of rows that share a ``doc_id``, all lose the same lines.
+    A run counts if it has at least ``run`` lines or at least ``words`` words; a limit that is left out does not apply,
+    and without both, runs of 3 lines or 8 words count.  ``docs`` needs ``doc_id`` and ``text``; other columns are
+    ignored.  Returns ``doc_id``, ``text``, ``n_lines`` and ``n_removed``, counting lines that are not blank.  Lines are
+    compared without surrounding white space.  A null text counts as empty, and a row with a null ``doc_id`` is neither
+    changed nor compared.  Of rows that share a ``doc_id``, all lose the same lines.
     """
+    if run is None and words is None:
+        run, words = LINES, WORDS
     checkpoint_root(docs.sparkSession)
-    starts = small_side(repeated_lines(docs, run).checkpoint())
+    repeated = small_side(repeated_lines(docs, run, words).checkpoint())
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts, counts, removed = [], [], []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
+            for text, own in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
                 text = text or ""
                 lines = text.split("\n")
                 full = [i for i, line in enumerate(lines) if line.strip(" \t\n\r\v\f")]
-                gone = {full[k] for s in own or () for k in range(s, s + run) if k < len(full)}
+                gone = {full[k] for r in own or () for k in range(r["low"], r["low"] + r["size"]) if k < len(full)}
                 texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
                 counts.append(len(full))
                 removed.append(len(gone))
@@ -88,6 +120,6 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
                 names=["doc_id", "text", "n_lines", "n_removed"],
             )
 
-    return documents_of(docs).join(starts, "doc_id", "left").mapInArrow(
+    return documents_of(docs).join(repeated, "doc_id", "left").mapInArrow(
         cut, "doc_id long, text string, n_lines long, n_removed long"
     )

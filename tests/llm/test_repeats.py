@@ -72,6 +72,29 @@ def test_lines_match_brute_force(docs, corpus, run):
     assert sum(n for _, _, n in want.values()) > 20
 
 
+@pytest.mark.parametrize(("limits", "run", "words"), [((), 3, 8), ((None, 12), 99, 12), ((4, 40), 4, 40)])
+def test_runs_count_by_lines_or_words(docs, corpus, limits, run, words):
+    first: dict[tuple, tuple] = {}
+    want = {}
+    for doc, text in corpus:
+        lines = [x.strip(BLANK) for x in (text or "").split("\n") if x.strip(BLANK)]
+        gone = set()
+        for low in range(len(lines)):
+            for high in range(low + 1, len(lines) + 1):
+                part = tuple(lines[low:high])
+                if (high - low >= run or len(" ".join(part).split()) >= words) and first.setdefault(part, (doc, low)) < (doc, low):
+                    gone |= {*range(low, high)}
+        want[doc] = (len(lines), len(gone))
+    assert {r.doc_id: (r.n_lines, r.n_removed) for r in remove_repeated_lines(docs, *limits).collect()} == want
+
+
+def test_long_lines_and_short_copies_are_removed(spark):
+    long = "this one line has quite a few words in it"
+    rows = [(1, f"a\n{long}\nyes"), (2, f"yes\nb\n {long}"), (3, "two rather short lines\nwith eight words together"), (4, "two rather short lines\n\nwith eight words together\nyes")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "yes\nb", 3: rows[2][1], 4: "\nyes"}
+
+
 def test_fingerprint_follows_its_definition():
     text = "One TWO three four five ÉÉ"
     shingles = ["one two three four", "two three four five", "three four five ÉÉ"]
