@@ -37,11 +37,10 @@ CLASSES = 28  # no letter, a to z, any other letter
 BYTE_CLASS = np.zeros(256, np.int64)
 BYTE_CLASS[ord("a") : ord("z") + 1] = BYTE_CLASS[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 BYTE_CLASS[0x80:] = 27
-LOOK_ALIKE = np.zeros(256, bool)
-LOOK_ALIKE[[ord(c) for c in LOOKS_LIKE if c < "\x80"]] = True
 
-SPACED_OUT = re.compile(r"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?![^\W_])")
-DISGUISED = re.compile(r"[0-9@$!|+€][^\W\d_]|([^\W\d_])\1\1")
+LETTER, SIGN = r"[^\W\d_]", "[" + "".join(LOOKS_LIKE) + "]"
+SPACED_OUT = re.compile(rf"(?<![^\W_])(?:{LETTER}|{SIGN})(?:[ ._*-](?:{LETTER}|{SIGN})){{3,}}(?![^\W_])")
+DISGUISED = re.compile(rf"{SIGN}{LETTER}|{LETTER}{SIGN}|({LETTER})\1")
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 BEGINNINGS = range(4, 9)
 
@@ -84,7 +83,7 @@ def decoder(log_p: list[float]) -> Callable[[str], str]:
             own = letter_class(c)
             readings = [(c, own, 0.0 if own or c not in LOOKS_LIKE else COST["stays"])]
             readings += [(x, letter_class(x), COST["resembles"]) for x in LOOKS_LIKE.get(c, "")]
-            if own and c == last:
+            if c == last and (own or c in LOOKS_LIKE):
                 readings.append(("", -1, COST["held key"]))
             if c in " ._*-":
                 readings.append(("", -1, COST["spaced out"]))
@@ -105,28 +104,18 @@ def decoder(log_p: list[float]) -> Callable[[str], str]:
     return decode
 
 
-def suspicious_rows(column: pa.Array) -> set[int]:
-    """Rows that may hold a disguised word: a look-alike before a letter, a letter three times, or single letters in a row."""
-    data, offsets = text_bytes(column)
-    c = np.zeros(len(data) + 8, np.int64)
-    c[: len(data)] = BYTE_CLASS[data]
-    letter, n = c > 0, len(data)
-    hit = LOOK_ALIKE[data] & letter[1 : n + 1]
-    hit |= letter[:n] & (c[:n] < 27) & (c[:n] == c[1 : n + 1]) & (c[:n] == c[2 : n + 2])
-    alone = letter[:n] & ~letter[1 : n + 1]
-    hit |= alone & letter[2 : n + 2] & ~letter[3 : n + 3] & letter[4 : n + 4] & ~letter[5 : n + 5] & letter[6 : n + 6]
-    return set((np.searchsorted(offsets, np.flatnonzero(hit), side="right") - 1).tolist())
+def restored(texts: pa.Array, decode: Callable[[str], str]) -> Iterator[str]:
+    """Lower-case texts in which the most likely reading follows each word that may be disguised, if it differs.
+
+    Words whose letters stand apart are replaced by their reading.
+    """
 
+    def joined(found: re.Match) -> str:
+        return decode(found[0]) if any(map(str.isalpha, found[0])) else found[0]
 
-def restored(texts: pa.Array, decode: Callable[[str], str]) -> Iterator[str]:
-    """Lower-case texts with disguised words replaced by their most likely reading."""
-    rows = suspicious_rows(texts)
-    for i, text in enumerate(texts.to_pylist()):
-        text = (text or "").lower()
-        if i in rows:
-            text = SPACED_OUT.sub(lambda m: decode(m[0]), text)
-            text = " ".join(decode(w) if DISGUISED.search(w) else w for w in text.split())
-        yield text
+    for text in texts.to_pylist():
+        words = SPACED_OUT.sub(joined, (text or "").lower()).split()
+        yield " ".join([w if not DISGUISED.search(w) or (reading := decode(w)) == w else f"{w} {reading}" for w in words])
 
 
 def matches(text: str, wanted: dict[int, set[bytes]] | None = None) -> set[bytes]:

@@ -38,6 +38,19 @@ def test_disguised_words_are_restored(labelled):
     assert got[3:] == ["plain words 12 stay", ""]
 
 
+# Made up: mild insults in disguise.
+@pytest.mark.parametrize(
+    ("text", "word"),
+    [("a n 1 t w 1 t here", "nitwit"), ("you b.1.0.c.k.h.e.4.d", "blockhead"), ("what a nitwi7", "nitwit"), ("nniittwwiitt", "nitwit"), ("sc00undrel", "scoundrel"), ("a nitwit!", "nitwit")],
+)
+def test_mixed_disguises_are_restored(labelled, text, word):
+    import pyarrow as pa
+
+    (got,) = restored(pa.array([text]), decoder(character_model(labelled[0])))
+    assert word in got
+    assert [*restored(pa.array(["1 0 4 5 7 here"]), decoder(character_model(labelled[0])))] == ["1 0 4 5 7 here"]
+
+
 def test_toxicity_on_unseen_texts(spark, labelled, docs, no_docs):
     texts, labels = labelled
     model = fit_toxicity(texts, labels.where("doc_id < 300"))
