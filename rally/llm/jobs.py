@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rally.llm.chat import format_conversations, read_conversations
+from rally.llm.contamination import remove_benchmark_passages
 from rally.llm.lines import remove_repeated_lines
+from rally.llm.manifest import build_manifest
 from rally.llm.near_duplicates import near_duplicate_groups
 from rally.llm.packing import pack_documents
 from rally.llm.pages import extract_pages
 from rally.llm.passages import remove_repeated_passages
 from rally.llm.pieces import encode_pieces
 from rally.llm.quality import judge_quality
+from rally.llm.ranking import rank_documents
 from rally.llm.search import top_products
 from rally.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -113,3 +116,25 @@ def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of every document belong to runs that occurred before, and a digest of what is left."""
     found = remove_repeated_lines(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_removed", digest(F.col("text")).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and which items these are."""
+    found = remove_benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest(F.array_join("items", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def manifest_check(docs: DataFrame, later: dict[str, str]) -> DataFrame:
+    """Proof and verdict of every document; ``later`` names the columns that hold what was read again."""
+    found = build_manifest(docs, later=later)
+    return found.select(
+        "doc_id", "leaf", F.col("group_root").alias("subroot"), "root", digest(F.array_join("others", "")).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), 50)

@@ -118,3 +118,12 @@ def spread(low: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The numbers ``low[i]``, ``low[i] + 1``, ... (``count[i]`` of them) for each ``i``, end to end."""
     before = np.cumsum(count) - count
     return np.repeat(low - before, count) + np.arange(int(count.sum()))
+
+
+# Capital ASCII letters become small, and every other ASCII character but letters and digits becomes a space.
+TERM_BYTES = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
+
+
+def terms(text: bytes | None) -> list[bytes]:
+    """The terms of a text: longest runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
+    return (text or b"").translate(TERM_BYTES).split()
