@@ -7,6 +7,6 @@ d(id, delta, step) AS (
   SELECT id, 0.15::DOUBLE, 0 FROM finals_players
   UNION ALL
   SELECT w.dst, 0.85 * sum(d.delta * w.share), any_value(d.step) + 1
-  FROM d JOIN w ON w.src = d.id WHERE d.delta > 1e-7 GROUP BY w.dst),
+  FROM d JOIN w ON w.src = d.id WHERE d.delta > 1e-10 GROUP BY w.dst),
 r AS (SELECT id, sum(delta) AS total FROM d GROUP BY id)
 SELECT id, total * count(*) OVER () / sum(total) OVER () AS pagerank FROM r

@@ -175,7 +175,7 @@ def reversed_known(players: DataFrame, edges: DataFrame, keys: Sequence[str]) ->
 def event_pagerank(players: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15) -> DataFrame:
     """PageRank of each event's known players on its reversed graph (rank flows to winners)."""
     verts = event_players(players, edges)
-    return pagerank(verts, reversed_known(players, edges, ["event_id"]), keys=["event_id"], reset=reset, tol=tol, edges_known=True)
+    return pagerank(verts, reversed_known(players, edges, ["event_id"]), keys=["event_id"], reset=reset, tol=tol)
 
 
 def top_influence(players: DataFrame, edges: DataFrame, k: int = 3, tol: float = 0.001) -> DataFrame:
@@ -191,7 +191,7 @@ def top_influence(players: DataFrame, edges: DataFrame, k: int = 3, tol: float =
 
 def finals_pagerank(players: DataFrame, edges: DataFrame, tol: float = 1e-7) -> DataFrame:
     """PageRank over all events as one graph, every player a vertex, rank flowing to winners."""
-    return pagerank(players.select("id"), reversed_known(players, edges, []), tol=tol, edges_known=True, exact=True)
+    return pagerank(players.select("id"), reversed_known(players, edges, []), tol=tol, exact=True)
 
 
 def finals_components(players: DataFrame, edges: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from rally.operators.components import connected_components
 from rally.operators.graph import endpoints
 from rally.operators.pagerank import pagerank
 from rally.operators.relational import top_k, top_n_per_group
+from rally.session import checkpoint_root
 
 EDGE_COLUMNS = ["match_id", "src", "dst", "tournament", "year", "round", "round_order", "score", "tourn_ground", "start_date"]
 FINALE_TYPE = "Tour Finals"
@@ -272,17 +273,18 @@ def _known_distinct_pairs(raw_matches: DataFrame, raw_players: DataFrame, keys:
 
 def world_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = FIXED_POINT) -> DataFrame:
     """PageRank of every player over all distinct matches, loser to winner (rank flows to winners)."""
-    m = _known_distinct_pairs(raw_matches, raw_players)
+    m = distinct_matches(raw_matches.where("winner_id != loser_id"), "winner_id", "loser_id")
     e = m.select(F.col("loser_id").alias("src"), F.col("winner_id").alias("dst"))
-    return pagerank(player_ids(raw_players), e, tol=tol, edges_known=True, exact=True)
+    return pagerank(player_ids(raw_players), e, tol=tol, exact=True)
 
 
 def season_pagerank(raw_matches: DataFrame, raw_players: DataFrame, tol: float = FIXED_POINT) -> DataFrame:
     """PageRank within each season's graph of known, distinct players, loser to winner."""
     m = _known_distinct_pairs(raw_matches, raw_players).where(F.col("tourn_year").isNotNull())
-    e = m.select(F.col("tourn_year").alias("year"), F.col("loser_id").alias("src"), F.col("winner_id").alias("dst"))
+    checkpoint_root(m.sparkSession)
+    e = m.select(F.col("tourn_year").alias("year"), F.col("loser_id").alias("src"), F.col("winner_id").alias("dst")).checkpoint()
     verts = endpoints(e, ["year"])
-    return pagerank(verts, e, keys=["year"], tol=tol, edges_known=True, exact=True).select("year", "id", "pagerank")
+    return pagerank(verts, e, keys=["year"], tol=tol, exact=True).select("year", "id", "pagerank")
 
 
 def world_components(raw_matches: DataFrame, raw_players: DataFrame) -> DataFrame:

@@ -95,8 +95,21 @@ def test_exact_pagerank_solves_the_equation(spark):
         rows_e += [(g, s, d) for s, d in edges]
         want.update({(g, k): r for k, r in brute_pagerank(ids, edges, tol=1e-12).items()})
     v = spark.createDataFrame(rows_v, "g int, id bigint")
-    e = spark.createDataFrame(rows_e, "g int, src bigint, dst bigint")
-    got = {(r.g, r.id): r.pagerank for r in pagerank(v, e, keys=["g"], tol=1e-7, max_rounds=80, exact=True).collect()}
+    e = spark.createDataFrame([*rows_e, (0, None, 1), (0, -5, 1)], "g int, src bigint, dst bigint")
+    got = {(r.g, r.id): r.pagerank for r in pagerank(v, e, keys=["g"], tol=1e-7, exact=True).collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[key] - r) for key, r in want.items()) < 1e-5
+
+
+def test_graph_larger_than_a_block(spark):
+    """Blocks exchange ranks, and the out-edges of one vertex are split over several of them."""
+    ids, edges = random_graph(7, n=120, m=2000)
+    hub = [ids[3]] * len(ids)
+    edges += [*zip(hub, ids), *zip(ids, hub)]
+    want = brute_pagerank(ids, edges, tol=1e-12)
+    v = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.id: r.pagerank for r in pagerank(v, e, tol=1e-7, exact=True, block_edges=50, max_rounds=30).collect()}
     assert got.keys() == want.keys()
     assert max(abs(got[key] - r) for key, r in want.items()) < 1e-5
 
