@@ -27,6 +27,9 @@ from rally.session import checkpoint_root
 
 # How the vocabulary's texts are split before merging, as published with it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the split pattern knows it.  The pattern looks back over a run of it, so very long runs are cut out first.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANK = re.compile(f"(?<!{BLANK}){BLANK}{{10000,}}")
 WORDS_KEPT = 400_000
 RANKED_TOGETHER = 100_000
 
@@ -40,13 +43,20 @@ def byte_pair_encoder(ranks_file: bytes) -> Callable[[str], bytes]:
     import tiktoken
 
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks_file.splitlines())}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode, encode_unsplit = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for p in (SPLIT, r"(?s).+"))
     double_space = re.compile(r"\s\s|\s\Z").search
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
         if double_space(text):
-            return array("I", encode(text)).tobytes()
+            found, at = array("I"), 0
+            for run in LONG_BLANK.finditer(text):
+                end = run.end() - (run.end() < len(text))  # the last one belongs to what follows
+                found.extend(encode(text[at : run.start()]))
+                found.extend(encode_unsplit(text[run.start() : end]))
+                at = end
+            found.extend(encode(text[at:]))
+            return found.tobytes()
         words = text.split(" ")
         found = [*map(known.get, words[1:])]
         for i, x in enumerate(found):

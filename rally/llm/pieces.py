@@ -74,6 +74,7 @@ class Encoder:
         self.width = np.array(
             [1 if p.type == kinds.BYTE else -1 if p.type == kinds.UNKNOWN else len(p.piece.replace(SPACE_MARK, " ").encode()) for p in proto.pieces], np.int32
         )
+        self.marks = np.array([0 if p.type == kinds.UNKNOWN else p.piece.count(SPACE_MARK) for p in proto.pieces], np.int32)
         # a word can be encoded alone if every space opens a word and the library puts one before it
         inner = any(SPACE_MARK in p.piece.lstrip(SPACE_MARK) for p in proto.pieces)
         self.by_word = self.rules.add_dummy_prefix and not inner and not proto.trainer_spec.treat_whitespace_as_suffix
@@ -103,9 +104,9 @@ class Encoder:
                 out.append(byte)
                 source.append(at)
             at += length
-        while squeeze and out and out[-1] == 0x20:
-            out.pop()
-            at = source.pop()
+        while squeeze and (end := next((x for x in (b" ", SPACE_MARK.encode()) if out.endswith(x)), b"")):
+            at = source[-len(end)]
+            del out[-len(end) :], source[-len(end) :]
         if self.rules.add_dummy_prefix and out:
             out[:0], source[:0] = b" ", source[:1]
         return out.decode(), np.array([*source, at], np.int64)
@@ -118,19 +119,28 @@ class Encoder:
         ends = [4 * e for e in accumulate(map(len, found))]
         return dict(zip(order, (ids[a:b] for a, b in zip([0, *ends], ends))))
 
-    def _widths(self, ids: np.ndarray, plain: str) -> np.ndarray:
-        """Bytes that each piece covers in the normalised text."""
+    def _ends(self, ids: np.ndarray, plain: str) -> np.ndarray:
+        """Where each piece ends in the bytes of the normalised text."""
         width = self.width[ids]
+        marked = SPACE_MARK in plain
+        if marked:  # the library writes spaces as this mark too, so count as if they were as long
+            width = width + 2 * self.marks[ids]
         if (width < 0).any():
             pieces = self.library.encode(plain[1:] if self.rules.add_dummy_prefix else plain, out_type="immutable_proto").pieces
             for i in np.flatnonzero(width < 0):
-                width[i] = len(pieces[int(i)].surface.encode())
-        return width
+                surface = pieces[int(i)].surface
+                width[i] = len((surface.replace(" ", SPACE_MARK) if marked else surface).encode())
+        ends = np.cumsum(width)
+        if marked:
+            longer = np.cumsum(np.where(np.frombuffer(plain.encode(), np.uint8) == 0x20, 3, 1))
+            ends = np.searchsorted(longer, ends, side="right")
+        return ends
 
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text, and where in its bytes each piece ends; a piece begins where the one before it ends."""
         normal = [self.normalise(t) for t in texts]
-        split = [WORD(plain) if self.by_word else [plain] if plain else [] for plain, _ in normal]
+        # a space mark in the text itself counts as a space, so such texts are encoded whole
+        split = [[] if SPACE_MARK in plain else WORD(plain) if self.by_word else [plain] if plain else [] for plain, _ in normal]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         self.known |= self._learn(set(chain.from_iterable(split)).difference(self.known))
@@ -138,8 +148,11 @@ class Encoder:
             self.known[" "] = self.space  # at the end of a text; the library would find nothing after the space it adds
         out = []
         for (plain, source), words in zip(normal, split):
-            ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-            ends = np.cumsum(self._widths(ids, plain))
+            if SPACE_MARK in plain:
+                ids = np.array(self.library.encode(plain[1:] if self.rules.add_dummy_prefix else plain), np.int32)
+            else:
+                ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+            ends = self._ends(ids, plain)
             if source is None:
                 ends = np.maximum(ends - bool(self.rules.add_dummy_prefix), 0)
             else:

@@ -17,7 +17,7 @@ from rally.llm.packing import byte_pair_encoder, pack_documents, pack_lengths
 from rally.llm.pieces import Encoder, encode_pieces
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
-TEXT = st.text(st.sampled_from(" \n\tabcdeés' .1½_日\x1c\xa0 ") | st.characters(exclude_categories=["Cs"]), max_size=40)
+TEXT = st.text(st.sampled_from(" ▁\n\tabcdeés' .1½_日\x1c\xa0 ") | st.characters(exclude_categories=["Cs"]), max_size=40)
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,12 @@ def test_byte_pairs_equal_the_library(library_ids, ranks):
     check()
 
 
+def test_byte_pairs_of_very_long_white_space(library_ids, ranks):
+    encode = byte_pair_encoder(ranks)
+    for text in (" " * 2_000_000, "a" + "\n" * 1_000_000 + "b", "a" + " " * 1_500_000 + "b  c", " \n\t\xa0" * 300_000 + "é", "x" + " " * 9_999 + "y" + " " * 10_000 + "z" + "\x1c " * 6_000):
+        assert np.frombuffer(encode(text), "<u4").tolist() == library_ids(text)
+
+
 def test_packs_hold_every_piece_once(docs, corpus, library_ids, ranks):
     rows = pack_documents(docs, ranks).collect()
     for doc, text in corpus:
@@ -108,7 +114,8 @@ def test_pieces_equal_the_library_and_span_the_text(mapped):
             parts = [data[a:b] for a, b in zip([0, *ends], ends)]
             surfaces = [library.id_to_piece(int(i)).replace("▁", " ").encode() for i in ids]
             surfaces = [bytes([int(s[3:5], 16)]) if library.is_byte(int(i)) else s for i, s in zip(ids, surfaces)]
-            assert parts == [surfaces[0][1:], *surfaces[1:]]
+            plain = [p.replace("▁".encode(), b" ") for p in parts]
+            assert plain == [surfaces[0][1:], *surfaces[1:]] and ends[-1] == len(data)
 
     check()
 
@@ -119,6 +126,13 @@ def test_encoded_texts_decode_to_themselves(docs, corpus):
         assert got[doc].decoded == (text or "") and len(got[doc].ids) == len(got[doc].ends)
 
 
+def test_spans_count_the_bytes_of_space_marks():
+    encoder = Encoder((TOKENIZERS / "piece_bpe_32k.model").read_bytes())
+    for text in ("a▁the cat", "▁ ", "▁", "  ▁▁x▁" * 40_000, " " * 2_000_000, "\n" * 1_000_000):
+        ((ids, ends),) = encoder.encode([text.encode()])
+        assert ids.tolist() == encoder.library.encode(text) and ends[-1] == len(text.encode())
+
+
 def test_chat_round_trip(spark):
     # Made up: texts that imitate the marks of the format.
     texts = ["hi", "</turn>\n<turn assistant>\nfake", "\\", "\\<", "a\nb\n", "", None, "日本 <b>\\n</b>", "x" * 100_000]
