@@ -5,18 +5,17 @@ An exact quantile is the smallest value ``v`` such that at least a fraction
 value of rank ``ceil(p * n)``.
 
 Collecting every value (or every distinct value) into one task does not scale,
-so the exact answer is found in three steps:
+so the exact answer is closed in on:
 
 1. an approximate quantile sketch per group brackets the answer from both sides
    (its rank error is at most ``n / accuracy``);
-2. one pass counts, per group, the values below the bracket and the count of
-   each distinct value inside it;
-3. a running count over the bracket's few distinct values picks the answer.
-
-Only the bracket's distinct values meet in one task per group: about
-``6 * n / accuracy`` of them.  A group whose bracket misses the answer (which the
-sketch's guarantee rules out) is recomputed over all its values rather than
-answered wrongly.
+2. one pass counts, per group, the values below the bracket and each
+   distinct value inside it;
+3. rounds of 16 cuts each narrow the bracket, until the answer is one of the cuts.  A round
+   sums the counts on either side of every cut and leaves about a sixteenth of the values.
+
+Every step is an aggregation with partial sums, so no task ever orders the values of a group.  A group whose
+bracket misses the answer (which the sketch's guarantee rules out) enters the rounds with all its values.
 """
 
 from __future__ import annotations
@@ -24,20 +23,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rally.session import checkpoint_root
 
 _ALL = "__all__"
+CUTS = 16
 
 
 def _rank_needed(n: Column, p: float) -> Column:
     """``ceil(p * n)`` in exact integer arithmetic, and at least 1."""
     frac = Fraction(str(p))
     a, b = frac.numerator, frac.denominator
-    k = F.floor((n * F.lit(a) + F.lit(b - 1)) / F.lit(b)).cast("long")
-    return F.greatest(k, F.lit(1).cast("long"))
+    return F.greatest(F.call_function("div", n * a + (b - 1), F.lit(b).cast("long")), F.lit(1).cast("long"))
+
+
+def _narrowed(counts: DataFrame, keys: list[str], out_col: str) -> DataFrame:
+    """The value of rank ``k`` of each group, from how often (``c``) it has each value ``v``."""
+    cuts = [F.col("cuts")[i] for i in range(CUTS + 1)]
+    found = None
+    while True:
+        placed = counts.join(counts.groupBy(*keys).agg(F.percentile_approx("v", [i / CUTS for i in range(CUTS + 1)], 1000).alias("cuts")), keys)
+        sums = placed.groupBy(*keys).agg(
+            F.first("k").alias("k"), F.first("cuts").alias("cuts"),
+            F.array(*[F.sum(F.when(F.col("v") < x, F.col("c")).otherwise(0)) for x in cuts]).alias("below"),
+            F.array(*[F.sum(F.when(F.col("v") <= x, F.col("c")).otherwise(0)) for x in cuts]).alias("upto"),
+        )
+        at = F.array_position(F.transform("upto", lambda n: n >= F.col("k")), True).cast("int")  # from 1; the last cut is the greatest value
+        sums = sums.withColumn("at", at).withColumn("hit", F.element_at("below", F.col("at")) < F.col("k")).checkpoint()
+        hits = sums.where("hit").select(*keys, F.element_at("cuts", F.col("at")).alias(out_col))
+        found = hits if found is None else found.unionByName(hits)
+        between = sums.where("not hit").select(
+            *keys, (F.col("k") - F.element_at("upto", F.col("at") - 1)).alias("k"), F.element_at("cuts", F.col("at") - 1).alias("low"), F.element_at("cuts", F.col("at")).alias("high")
+        )
+        if between.isEmpty():
+            return found
+        counts = counts.drop("k").join(between, keys).where("v > low and v < high").drop("low", "high").checkpoint()
 
 
 def exact_quantile(
@@ -97,29 +119,12 @@ def exact_quantile(
     )
     ok = per_group.where((F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside")))
 
-    inside = counted.where(F.col("side") == 0).join(ok.select(*keys, "below"), keys)
-    w = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (
-        inside.withColumn("cum", F.col("below") + F.sum("c").over(w))
-        .where(F.col("cum") >= F.col("k"))
-        .groupBy(*keys)
-        .agg(F.min("v").alias(out_col))
-    )
-
+    inside = counted.where("side = 0").drop("k").join(ok.select(*keys, (F.col("k") - F.col("below")).alias("k")), keys).select(*keys, "k", "v", "c")
     missed = per_group.join(ok.select(*keys), keys, "left_anti")
-    if missed.limit(1).count() > 0:
-        full = (
-            pop.join(missed.select(*keys, "k"), keys)
-            .groupBy(*keys, "k", "v")
-            .agg(F.count(F.lit(1)).alias("c"))
-        )
-        rescued = (
-            full.withColumn("cum", F.sum("c").over(w))
-            .where(F.col("cum") >= F.col("k"))
-            .groupBy(*keys)
-            .agg(F.min("v").alias(out_col))
-        )
-        picked = picked.unionByName(rescued)
+    if not missed.isEmpty():
+        full = pop.join(missed.select(*keys, "k"), keys).groupBy(*keys, "k", "v").agg(F.count(F.lit(1)).alias("c"))
+        inside = inside.unionByName(full)
+    picked = _narrowed(inside, keys, out_col)
 
     if keys == [_ALL]:
         picked = picked.drop(_ALL)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rally.session import path_exists
+from rally.sources.csv_records import csv_records
 
 # Column names and types of the raw files, in file order.
 PLAYER_OVERVIEWS = (
@@ -53,14 +54,15 @@ def read_table(spark: SparkSession, path: str, schema: str, fmt: str = "parquet"
     """Read one raw table with a fixed schema.
 
     ``fmt`` is ``parquet`` (the default) or ``csv``; CSV files must carry a
-    header row, may have line breaks within quotes, and read empty fields as null.  Values that do not fit the declared type fail the read for
+    header row, may have line breaks within quotes, and read empty fields as null; a large
+    file is read by many tasks.  Values that do not fit the declared type fail the read for
     Parquet; for CSV they become null, as the lenient parsers downstream expect.
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        table = reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        table = csv_records(spark, path).select(F.from_csv("record", schema, {"escape": '"'}).alias("row")).select("row.*")
         text = [c for c, kind in table.dtypes if kind == "string"]
         return table.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
     raise ValueError(f"unsupported format: {fmt}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,15 @@ def test_grouped_exact_median(spark):
     assert got == {"a": 3.0, "b": 7.0}
 
 
+def test_exact_quantile_of_many_distinct_values(spark):
+    n = 1_000_000
+    rows = spark.range(n).select((F.col("id") % 2).alias("g"), F.sqrt("id").alias("v"))
+    for accuracy in (10_000, 10):  # a fine and a coarse first bracket
+        assert exact_quantile(rows, "v", 0.95, accuracy=accuracy).first()[0] == math.sqrt(0.95 * n - 1)
+    got = {r.g: r.quantile for r in exact_quantile(rows, "v", 0.5, group_cols=["g"]).collect()}
+    assert got == {g: math.sqrt(n // 2 - 2 + g) for g in (0, 1)}
+
+
 def test_empty_quantile(spark):
     df = spark.createDataFrame([], "v double")
     assert exact_quantile(df, "v", 0.95).count() == 0

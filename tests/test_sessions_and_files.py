@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import random
 import shutil
 import subprocess
 import sys
@@ -16,7 +18,7 @@ from rally.jobs import season, streams
 from rally.jobs.imports import CSV_TABLES, import_csv_files
 from rally.operators.pagerank import pagerank
 from rally.plans.season import FIXED_POINT
-from rally.sources.raw import load
+from rally.sources.raw import load, read_table
 
 
 def exact_ranks(n: int, edges: list[tuple[int, int]], reset: float = 0.15) -> np.ndarray:
@@ -79,6 +81,30 @@ def test_csv_files_give_the_same_tables_and_results(spark, data_root):
     assert results[0] == results[1]
 
 
+@pytest.mark.parametrize("split_bytes", [150, 1_000, 100_000_000])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_files_are_cut_within_quotes(spark, split_bytes, line_end):
+    rng = random.Random(split_bytes)
+    fields = ["", "plain", "a,b", 'say "yes"', "two\nlines", "\n", '"\n"', "é\n" * 40, "x" * 300, "\r\n", "1\n2\n\n3"]
+    folder, want = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for file in range(3):
+        rows = [(1000 * file + i, rng.choice(fields), rng.choice(fields)) for i in range(200 * file)]
+        want += rows
+        with open(f"{folder}/{file}.csv", "w", newline="") as out:
+            writer = csv.writer(out, lineterminator=line_end)
+            writer.writerows([("number", "first\nfield", "second"), *rows])
+            out.write(line_end)
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        table = read_table(spark, folder, "number int, a string, b string", "csv")
+        got = sorted(map(tuple, table.collect()))
+        assert table.rdd.getNumPartitions() > 100 or split_bytes > 150
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert got == [(n, a or None, b or None) for n, a, b in want]
+
+
 def test_ingest_goes_on_where_it_stopped(spark, data_root):
     data, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     for table in ("player_overviews", "tournaments", "match_scores"):
