@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rally.llm.tables import small_side
+from rally.operators.relational import numbered
 from rally.session import checkpoint_root
 
 FAN = 16
@@ -37,19 +38,6 @@ def leaf_hash(values: Sequence[Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]).cast("binary"), 256)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in the given order, without bringing them together."""
-    dealt = rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
-    dealt = dealt.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("_at", 33)  # the partition; the lower bits count its rows
-    before, offsets = 0, []
-    for number, n in sorted(map(tuple, dealt.groupBy(part.alias("_part")).count().collect())):  # a row for each partition
-        offsets.append((number, before - (number << 33)))
-        before += n
-    table = rows.sparkSession.createDataFrame(offsets, "_part long, _before long")
-    return dealt.join(F.broadcast(table), part == F.col("_part")).withColumn(name, F.col("_at") + F.col("_before")).drop("_at", "_part", "_before")
-
-
 def levels(nodes: list[str], total: int) -> list[list[str]]:
     """The nodes of a block and the levels above them, up to its top; ``total`` counts the nodes of the whole tree."""
     found = [nodes]
