@@ -71,8 +71,9 @@ def clean_listings(spark: SparkSession, data_dir: str, out_root: str | None = No
 def validate_listings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Reason each listing is left out (null when kept); problem rows are written to a quarantine table."""
     raw = _raw(spark, data_dir)
-    checked = plan.validate_listings(raw, plan.threshold_value(raw))
-    rows = raw.distinct().withColumn("problem", plan.listing_problem(plan.threshold_value(raw)))
+    p95 = plan.threshold_value(raw)
+    checked = plan.validate_listings(raw, p95)
+    rows = raw.distinct().withColumn("problem", plan.listing_problem(p95))
     write_table(rows.where("problem is not null"), "listing_quarantine", out_root)
     return checked
 

@@ -32,6 +32,24 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, without bringing them together.
+
+    Rows are sorted into ranges and numbered within each; the numbers of rows before each range are
+    added, which takes one figure for each partition.  The result is checkpointed, so numbers stay.
+    """
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    dealt = dealt.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)  # the partition; the lower bits count its rows
+    before, offsets = 0, []
+    for number, n in sorted(map(tuple, dealt.groupBy(part.alias("_part")).count().collect())):
+        offsets.append((number, before - (number << 33)))
+        before += n
+    table = spark.createDataFrame(offsets, "_part long, _before long")
+    return dealt.join(F.broadcast(table), part == F.col("_part")).withColumn(name, F.col("_at") + F.col("_before")).drop("_at", "_part", "_before")
+
+
 def describe_profile(df: DataFrame, cols: Sequence[str], name_col: str = "column_name") -> DataFrame:
     """Non-null count, mean, sample deviation, minimum and maximum per column, one row per column.
 

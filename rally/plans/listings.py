@@ -94,11 +94,11 @@ def clean_listings(raw: DataFrame, p95: float | None, nights_cap: int = NIGHTS_C
     """The modelling table: categorised listings with ``0 < price <= p95``, two fields capped, log price added."""
     c = categorised(raw)
     kept = c.where((F.col("price") > 0) & (F.col("price") <= F.lit(p95))) if p95 is not None else c.where(F.lit(False))
-    return modelling_columns(kept, nights_cap, host_cap)
+    return modelling_columns(kept, nights_cap=nights_cap, host_cap=host_cap)
 
 
-def modelling_columns(c: DataFrame, nights_cap: int = NIGHTS_CAP, host_cap: int = HOST_LISTINGS_CAP) -> DataFrame:
-    """The columns of the modelling table from typed listings."""
+def modelling_columns(c: DataFrame, *more: str, nights_cap: int = NIGHTS_CAP, host_cap: int = HOST_LISTINGS_CAP) -> DataFrame:
+    """The columns of the modelling table from typed listings, and any ``more`` of theirs."""
     return c.select(
         "listing_id",
         concat_strict([F.col("host_id").cast("string"), F.col("id").cast("string")], "_").alias("id"),
@@ -116,6 +116,7 @@ def modelling_columns(c: DataFrame, nights_cap: int = NIGHTS_CAP, host_cap: int
         clip_upper("calculated_host_listings_count", host_cap).cast("double").alias("calculated_host_listings_count"),
         "availability_365",
         F.log(F.col("price")).alias("log_price"),
+        *more,
     )
 
 
@@ -139,8 +140,7 @@ def listing_problem(p95: float | None) -> Column:
 
 def unpriced_listings(raw: DataFrame) -> DataFrame:
     """Listings with both categories but no usable price, with the model's columns and the price as stated."""
-    rows = categorised(raw).where("price is null or price <= 0")
-    return modelling_columns(rows).join(rows.select("listing_id", "price_text"), "listing_id")
+    return modelling_columns(categorised(raw).where("price is null or price <= 0"), "price_text")
 
 
 def approx_price_quantiles(raw: DataFrame, probs=(0.25, 0.5, 0.75, 0.9, 0.95, 0.99), max_rank_error: float = 0.01) -> DataFrame:

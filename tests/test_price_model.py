@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rally.jobs import listings as jobs
 from rally.plans import price_model as pm
+from rally.sources.raw import load
 
 
 def test_split_is_keyed_and_complete(spark, data_root):
@@ -40,6 +44,61 @@ def test_cross_validation_mechanics(spark, data_root):
     assert [(r.max_iter, r.max_depth) for r in table] == [(3, 2), (3, 3)]
 
 
+def test_shorter_fits_are_scored_as_parts_of_longer_ones(spark, data_root):
+    train = pm.split(jobs._clean(spark, f"{data_root}/sf0.001")).where("fold = 'train'")
+    both = pm.cross_validate(train, {"maxIter": (2, 4), "maxDepth": (2,), "stepSize": (0.1,)}, folds=2).mean_rmse
+    alone = [pm.cross_validate(train, {"maxIter": (n,), "maxDepth": (2,), "stepSize": (0.1,)}, folds=2).mean_rmse[0] for n in (2, 4)]
+    data, direct = pm.with_cv_folds(pm.feature_model_input(train), 2), []
+    for fold in (0, 1):
+        model = pm.price_pipeline(pm.gbt(2, 2, 0.1)).fit(data.where(f"cv_fold != {fold}"))
+        direct.append(pm.rmse(model.transform(data.where(f"cv_fold = {fold}")), "log_price", "prediction").first()[0])
+    assert both == pytest.approx(alone, rel=1e-9) and both[0] == pytest.approx(sum(direct) / 2, rel=1e-9)
+
+
+def test_features_match_numpy(spark):
+    """Imputed numbers, then one slot for each label but the last, each divided by its deviation over the training rows."""
+    rng = np.random.default_rng(2)
+    places, rooms = ["a", "b", "b", "c", "c", "c"], ["x", "y", "y"]
+    rows = []
+    for i in range(60):
+        numbers = {c: 7.0 if c == pm.NUMERIC[0] else None if rng.random() < 0.2 else float(rng.integers(0, 50)) for c in pm.NUMERIC}
+        rows.append((i, places[i % 6] if i != 59 else "unseen", rooms[i % 3], *numbers.values()))
+    table = spark.createDataFrame(rows, "listing_id long, neighbourhood string, room_type string, " + ", ".join(f"{c} double" for c in pm.NUMERIC))
+    got = {r.listing_id: r.features for r in pm.listing_features(table, table.where("listing_id < 50")).collect()}
+
+    values = np.array([r[3:] for r in rows], float)
+    means = np.nanmean(values[:50], axis=0)
+    means = np.array([np.trunc(m) if c in pm.INT_NUMERIC else m for m, c in zip(means, pm.NUMERIC)])
+    numeric = np.where(np.isnan(values), means, values)
+    slots = []
+    for column, labels in ((1, places), (2, rooms)):
+        order = sorted(set(labels), key=lambda x: (-sum(r[column] == x for r in rows[:50]), x))
+        slots.append(np.array([[r[column] == x for x in order] for r in rows], float))
+    raw = np.concatenate([numeric, *slots], axis=1)
+    deviation = raw[:50].std(axis=0, ddof=1)
+    want = np.divide(raw, deviation, out=np.zeros_like(raw), where=deviation > 0)
+    assert deviation[0] == 0 and np.allclose([got[i] for i in range(60)], want)
+
+
+def test_suggested_prices(spark, data_root, monkeypatch):
+    monkeypatch.setattr(pm, "GRID", {"maxIter": (2,), "maxDepth": (2,), "stepSize": (0.1,)})
+    data_dir = f"{data_root}/sf0.001"
+    got = {r.listing_id: r for r in jobs.suggest_prices(spark, data_dir).collect()}
+    raw = load(spark, data_dir, "listings").distinct().where("neighbourhood is not null and room_type is not null").collect()
+    want = {r.id: r.price for r in raw if not re.search("[1-9]", r.price or "") or "€" in r.price}
+    assert {i: r.price_text for i, r in got.items()} == want
+    assert all(r.suggested_price > 0 for r in got.values())
+
+
+def test_labels_are_numbered_without_one_task(spark):
+    rows = spark.range(1_000_000).select(F.col("id").cast("string").alias("a"), F.when(F.col("id") % 3 == 0, "x").when(F.col("id") % 3 == 1, "y").alias("b"))
+    got = pm.index_categories(rows, ["a", "b"]).cache()
+    assert [(r.label, r.label_index) for r in got.where("column_name = 'b'").orderBy("label").collect()] == [("x", 0), ("y", 1)]
+    first = got.where("column_name = 'a' and label_index < 5").orderBy("label_index")
+    assert [r.label for r in first.collect()] == ["0", "1", "10", "100", "1000"]
+    assert got.where("column_name = 'a'").agg(F.countDistinct("label_index"), F.max("label_index")).first() == (1_000_000, 999_999)
+
+
 def test_kept_model_is_found_again_and_a_new_grid_is_tuned_afresh(spark, data_root, monkeypatch):
     data_dir = f"{data_root}/sf0.001"
     monkeypatch.setattr(pm, "GRID", {"maxIter": (2,), "maxDepth": (2, 3), "stepSize": (0.1,)})
