@@ -3,8 +3,8 @@
 The lines of a document are hashed and blank lines left aside.  A run counts once it has enough lines or enough words,
 so that a long line counts alone while a very short one may recur by chance.  From every shortest run that counts, the
 line with the smallest hash is selected, so any two equal runs select the same line.  Runs whose selected line occurs
-more than once in the corpus are compared as a whole.  Each run keeps its first occurrence, by ``doc_id`` and then by
-place; later ones are deleted.
+more than once in the corpus are compared as a whole, and overlapping ones together extend a match both ways.  Each run keeps
+its first occurrence, by ``doc_id`` and then by place; later ones are deleted, but for lines that the first one shares with them.
 """
 
 from __future__ import annotations
@@ -87,12 +87,19 @@ def repeated_lines(docs: DataFrame, run: int | None, words: int | None) -> DataF
     )
     first = runs.groupBy("line", "lines").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = runs.join(first, ["line", "lines"]).where("place > first")
-    return later.groupBy("place.doc_id").agg(F.collect_set(F.struct("place.low", "size")).alias("runs"))
+    # where a run overlaps its own first occurrence, as in a line that comes five times, only what lies beyond that goes
+    kept = F.when(F.col("first.doc_id") == F.col("place.doc_id"), F.col("first.low") + F.col("size") - F.col("place.low")).otherwise(0)
+    beyond = later.withColumn("kept", F.greatest(kept, F.lit(0))).select(
+        "place.doc_id", F.struct((F.col("place.low") + F.col("kept")).alias("low"), (F.col("size") - F.col("kept")).alias("size")).alias("run")
+    )
+    return beyond.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, run: int | None = None, words: int | None = None) -> DataFrame:
     """Delete each run of lines that occurred before, in an earlier document or earlier in the same one.
 
+    A line goes if it lies in a run that occurred before, unless the first occurrence of that run holds it too.
+
     A run counts if it has at least ``run`` lines or at least ``words`` words; a limit that is left out does not apply,
     and without both, runs of 3 lines or 8 words count.  ``docs`` needs ``doc_id`` and ``text``; other columns are
     ignored.  Returns ``doc_id``, ``text``, ``n_lines`` and ``n_removed``, counting lines that are not blank.  Lines are

@@ -188,13 +188,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_words: int = 20, max_r
     if not len(trees.roots):
         trees.base = 10.0
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch["quality"] = 1 / (1 + np.exp(-trees.margin(inputs(batch))))
-            yield batch
+            stats = {c: batch.column(c).to_numpy() for c in STATS}
+            yield batch.append_column("quality", pa.array(1 / (1 + np.exp(-trees.margin(inputs(stats))))))
 
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in STATS) + ", quality double"
-    return stats.mapInPandas(score, schema).withColumn("base_failed", failed).withColumn(
+    return stats.mapInArrow(score, schema).withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= keep_from)
     )

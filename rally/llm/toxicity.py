@@ -12,13 +12,13 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rally.llm.text import slices, text_bytes
@@ -43,6 +43,8 @@ SPACED_OUT = re.compile(rf"(?<![^\W_])(?:{LETTER}|{SIGN})(?:[ ._*-](?:{LETTER}|{
 DISGUISED = re.compile(rf"{SIGN}{LETTER}|{LETTER}{SIGN}|({LETTER})\1")
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 BEGINNINGS = range(4, 9)
+# How much evidence a feature may have to have, and the folds of labelled documents that decide between these.
+EVIDENCE, FOLDS = (4.0, 6.0, 9.0, 13.0, 20.0), 3
 
 
 def letter_class(c: str) -> int:
@@ -141,14 +143,15 @@ def by_length(features: Iterable[bytes]) -> dict[int, set[bytes]]:
     return out
 
 
-def fit_logistic(rows: list[list[int]], y: np.ndarray, n: int, penalty: float = 0.02, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic model on presence features, with an L2 penalty (accelerated gradient steps)."""
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    feature = np.array([f for r in rows for f in r], np.int64)
+def fit_logistic(doc: np.ndarray, feature: np.ndarray, y: np.ndarray, n: int, penalty: float = 0.02, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic model on presence features, with an L2 penalty (accelerated gradient steps).
+
+    ``feature[i]`` is present in document ``doc[i]``; ``y`` holds the label of each document, ``n`` counts the features.
+    """
     w, b, vw, vb = np.zeros(n), math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)), np.zeros(n), 0.0
     scale = 4.0 / (1 + np.bincount(feature, minlength=n))  # a step of about Newton's size for each weight
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(b + np.bincount(doc, w[feature], len(rows)), -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(b + np.bincount(doc, w[feature], len(y)), -30, 30)))
         gap = y - p
         vw = 0.9 * vw + 0.1 * scale * (np.bincount(feature, gap[doc], n) - penalty * w)
         vb = 0.9 * vb + 0.1 * 4 * gap.mean()
@@ -156,6 +159,32 @@ def fit_logistic(rows: list[list[int]], y: np.ndarray, n: int, penalty: float =
     return w, b
 
 
+def best_evidence(doc: np.ndarray, feature: np.ndarray, y: np.ndarray, fold: np.ndarray, ratios: np.ndarray, candidates: Sequence[float]) -> tuple[float, float]:
+    """The candidate whose features predict left-out folds best, by log loss, and the log odds that tell them apart best, by F1.
+
+    ``ratios[k]`` holds each feature's evidence outside fold ``k``.
+    """
+    losses, odds = [], []
+    for evidence in candidates:
+        loss, left_out = 0.0, np.zeros(len(y))
+        for k, own in enumerate(ratios):
+            use, rest = own[feature] >= evidence, fold != k
+            place = np.cumsum(rest) - 1
+            fitted = use & rest[doc]
+            w, b = fit_logistic(place[doc[fitted]], feature[fitted], y[rest], ratios.shape[1], steps=200)
+            z = b + np.bincount(doc[use], w[feature[use]], len(y))[~rest]
+            loss += np.logaddexp(0, np.where(y[~rest] == 1, -z, z)).sum()
+            left_out[~rest] = z
+        losses.append(loss)
+        odds.append(left_out)
+    best = int(np.argmin(losses))
+    order = np.argsort(-odds[best], kind="stable")
+    z, hits = odds[best][order], np.cumsum(y[order])
+    f1 = np.where(np.r_[z[1:] < z[:-1], True], 2 * hits / (np.arange(1, len(y) + 1) + y.sum()), 0)
+    last = int(np.argmax(f1))
+    return candidates[best], float(z[last : last + 2].mean())
+
+
 @dataclass
 class ToxicityModel:
     log_p: list[float]
@@ -163,45 +192,53 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_features: int = 20_000, evidence: float = 20.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_features: int = 20_000, evidence: Sequence[float] = EVIDENCE, cut: float = 0.7) -> ToxicityModel:
     """Learn the character model from all of ``docs`` and the word weights from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their id.  A word or beginning becomes
-    a feature if it is more frequent in toxic documents by a log-likelihood ratio of at least ``evidence``.  Without
-    toxic labels, every score is the same low value.
+    a feature if it is more frequent in toxic documents by a log-likelihood ratio of at least one of ``evidence``, whichever
+    predicts left-out labelled documents best; beyond ``max_features`` the weakest are left out.  The intercept is set so that scores from ``cut`` on tell
+    left-out toxic documents from clean ones best.  Without toxic labels, every
+    score is the same low value.
     """
     checkpoint_root(docs.sparkSession)
     docs = documents_of(docs)
     log_p = character_model(docs)
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
     sample = (
-        labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"), fold.alias("fold"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).checkpoint()
     )
-    labelled = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    labelled = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic", "fold")
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode, counts = decoder(log_p), (defaultdict(int), defaultdict(int))
+        decode, counts = decoder(log_p), defaultdict(lambda: [0] * (2 * FOLDS))
         for batch in slices(batches, "text"):
-            for text, y in zip(restored(batch.column("text"), decode), batch.column("toxic").to_pylist()):
+            group = (batch.column("toxic").to_numpy() * FOLDS + batch.column("fold").to_numpy()).tolist()
+            for text, g in zip(restored(batch.column("text"), decode), group):
                 for f in matches(text):
-                    counts[y][f] += 1
-        for y, found in enumerate(counts):
-            keys = [*found]
-            for low in range(0, len(keys), 100_000):
-                part = keys[low : low + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.binary()), pa.array([found[f] * y for f in part], pa.int64()), pa.array([found[f] * (1 - y) for f in part], pa.int64())],
-                    names=["feature", "a", "b"],
-                )
-
-    a, b, share = F.col("a"), F.col("b"), (toxic + 0.5) / (toxic + clean + 1)
-    ratio = 2 * (a * F.log(F.greatest(a / (a + b), F.lit(1e-9)) / share) + b * F.log(F.greatest(b / (a + b), F.lit(1e-9)) / (1 - share)))
+                    counts[f][g] += 1
+        keys = [*counts]
+        for low in range(0, len(keys), 50_000):
+            part = keys[low : low + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*map(counts.__getitem__, part)))], names=names)
+
+    names = ["feature", *(f"{kind}{k}" for kind in "ba" for k in range(FOLDS))]  # clean and toxic documents of each fold
+    share = (toxic + 0.5) / (toxic + clean + 1)
+
+    def ratio(left_out: int | None) -> Column:
+        a, b = (sum((F.col(f"{kind}{k}") for k in range(FOLDS) if k != left_out), F.lit(0)) for kind in "ab")
+        found = 2 * (a * F.log(F.greatest(a / (a + b), F.lit(1e-9)) / share) + b * F.log(F.greatest(b / (a + b), F.lit(1e-9)) / (1 - share)))
+        return F.when((a > 2) & (a / F.greatest(a + b, F.lit(1)) > share), found).otherwise(0.0)
+
+    ratios = [f"ratio{k}" for k in range(FOLDS)]
     chosen = (
-        labelled.mapInArrow(count, "feature binary, a long, b long").groupBy("feature").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-        .where((a > 2) & (a / (a + b) > share)).withColumn("ratio", ratio).where(F.col("ratio") >= evidence)
-        .orderBy(F.desc("ratio"), "feature").limit(max_features).select("feature").collect()
+        labelled.mapInArrow(count, ", ".join(f"{c} {'long' if i else 'binary'}" for i, c in enumerate(names)))
+        .groupBy("feature").agg(*[F.sum(c).alias(c) for c in names[1:]])
+        .select("feature", ratio(None).alias("ratio"), *[ratio(k).alias(c) for k, c in enumerate(ratios)]).where(F.greatest("ratio", *ratios) >= min(evidence))
+        .orderBy(F.desc("ratio"), "feature").limit(max_features).collect()
     )
     number = {bytes(r["feature"]): i for i, r in enumerate(chosen)}
 
@@ -209,13 +246,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000,
         decode, wanted = decoder(log_p), by_length(number)
         for batch in slices(batches, "text"):
             found = [sorted(number[f] for f in matches(t, wanted)) for t in restored(batch.column("text"), decode)]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))], names=["toxic", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("fold"), pa.array(found, pa.list_(pa.int32()))], names=["toxic", "fold", "found"])
 
-    rows = labelled.mapInArrow(hits, "toxic int, found array<int>").orderBy("toxic", "found").collect() if number else []
+    rows = labelled.mapInArrow(hits, "toxic int, fold int, found array<int>").orderBy("toxic", "fold", "found").collect() if number else []
     if not rows:
         return ToxicityModel(log_p, {}, -4.0)
-    w, intercept = fit_logistic([r["found"] for r in rows], np.array([r["toxic"] for r in rows], float), len(number))
-    return ToxicityModel(log_p, {f: float(w[i]) for f, i in number.items()}, float(intercept))
+    doc = np.repeat(np.arange(len(rows)), [len(r["found"]) for r in rows])
+    feature = np.array([f for r in rows for f in r["found"]], np.int64)
+    y, folds = (np.array([r[c] for r in rows]) for c in ("toxic", "fold"))
+    least, border = best_evidence(doc, feature, y, folds, np.array([[r[c] for r in chosen] for c in ratios]), evidence)
+    strong = np.array([r["ratio"] for r in chosen]) >= least
+    w, intercept = fit_logistic(doc[strong[feature]], feature[strong[feature]], y, len(number))
+    return ToxicityModel(log_p, {f: float(w[i]) for f, i in number.items() if strong[i]}, float(intercept) - border + math.log(cut / (1 - cut)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

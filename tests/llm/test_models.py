@@ -74,6 +74,7 @@ def test_document_counts(docs, corpus):
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         r = got[doc]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
 
 
 def test_quality_verdicts(spark, docs, no_docs):
@@ -83,9 +84,12 @@ def test_quality_verdicts(spark, docs, no_docs):
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int").cache()
     got = judge_quality(table, table.select("doc_id", "quality").where("doc_id < 400")).where("doc_id >= 400").collect()
     assert all(r.kept == (r.doc_id % 3 > 0) for r in got) and len(got) == 200
+    assert all(r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words) for r in judge_quality(docs, table.limit(0)).collect())
     unlabelled = {r.doc_id: r.kept for r in judge_quality(docs, table.limit(0)).collect()}
     assert unlabelled[1] and not unlabelled[202] and not unlabelled[207]
     assert judge_quality(no_docs, table).count() == 0
+    ids = spark.createDataFrame([(2**60 + 1, "some text"), (None, "more"), (2**60 + 1, None)], "doc_id long, text string").coalesce(1)
+    assert sorted(str(r.doc_id) for r in judge_quality(ids, table).collect()) == [str(2**60 + 1)] * 2 + ["None"]
 
 
 def test_trees_respect_their_directions():

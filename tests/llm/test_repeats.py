@@ -64,8 +64,9 @@ def test_lines_match_brute_force(docs, corpus, run):
         gone = set()
         for i in range(len(full) - run + 1):
             places = full[i : i + run]
-            if first.setdefault(tuple(lines[p].strip(BLANK) for p in places), (doc, i)) < (doc, i):
-                gone |= set(places)
+            known, at = first.setdefault(tuple(lines[p].strip(BLANK) for p in places), (doc, i))
+            if (known, at) < (doc, i):
+                gone |= set(places) - (set(full[at : at + run]) if known == doc else set())
         want[doc] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(full), len(gone))
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(docs, run).collect()}
     assert got == want
@@ -82,8 +83,10 @@ def test_runs_count_by_lines_or_words(docs, corpus, limits, run, words):
         for low in range(len(lines)):
             for high in range(low + 1, len(lines) + 1):
                 part = tuple(lines[low:high])
-                if (high - low >= run or len(" ".join(part).split()) >= words) and first.setdefault(part, (doc, low)) < (doc, low):
-                    gone |= {*range(low, high)}
+                if high - low >= run or len(" ".join(part).split()) >= words:
+                    known, at = first.setdefault(part, (doc, low))
+                    if (known, at) < (doc, low):
+                        gone |= {*range(low, high)} - {*range(at, at + high - low if known == doc else at)}
         want[doc] = (len(lines), len(gone))
     assert {r.doc_id: (r.n_lines, r.n_removed) for r in remove_repeated_lines(docs, *limits).collect()} == want
 
@@ -95,6 +98,12 @@ def test_long_lines_and_short_copies_are_removed(spark):
     assert got == {1: rows[0][1], 2: "yes\nb", 3: rows[2][1], 4: "\nyes"}
 
 
+def test_a_line_that_comes_five_times_keeps_its_first_run(spark):
+    rows = [(1, "x\nx\nx\nx\nx"), (2, "a\nb\na\nb\na\nb\nend"), (3, "x\nx\nx\nlast")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("x\nx\nx", 2), 2: ("a\nb\na\nend", 3), 3: ("last", 3)}
+
+
 def test_fingerprint_follows_its_definition():
     text = "One TWO three four five ÉÉ"
     shingles = ["one two three four", "two three four five", "three four five ÉÉ"]
