@@ -73,3 +73,9 @@ def _is_local(spark: SparkSession, path: str) -> bool:
 def path_exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote earlier in the same run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
