@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ DISGUISED = re.compile(rf"{SIGN}{LETTER}|{LETTER}{SIGN}|({LETTER})\1")
 TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 BEGINNINGS = range(4, 9)
 # How much evidence a feature may have to have, and the folds of labelled documents that decide between these.
-EVIDENCE, FOLDS = (4.0, 6.0, 9.0, 13.0, 20.0), 3
+EVIDENCE, FOLDS = (6.0, 9.0, 13.0, 20.0), 3
 
 
 def letter_class(c: str) -> int:
@@ -192,7 +193,7 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_features: int = 20_000, evidence: Sequence[float] = EVIDENCE, cut: float = 0.7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_features: int = 2_000, evidence: Sequence[float] = EVIDENCE, cut: float = 0.7) -> ToxicityModel:
     """Learn the character model from all of ``docs`` and the word weights from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their id.  A word or beginning becomes
@@ -248,12 +249,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000,
             found = [sorted(number[f] for f in matches(t, wanted)) for t in restored(batch.column("text"), decode)]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("fold"), pa.array(found, pa.list_(pa.int32()))], names=["toxic", "fold", "found"])
 
-    rows = labelled.mapInArrow(hits, "toxic int, fold int, found array<int>").orderBy("toxic", "fold", "found").collect() if number else []
+    rows = labelled.mapInArrow(hits, "toxic int, fold int, found array<int>").orderBy("toxic", "fold", "found").toArrow().combine_chunks() if number else None
     if not rows:
         return ToxicityModel(log_p, {}, -4.0)
-    doc = np.repeat(np.arange(len(rows)), [len(r["found"]) for r in rows])
-    feature = np.array([f for r in rows for f in r["found"]], np.int64)
-    y, folds = (np.array([r[c] for r in rows]) for c in ("toxic", "fold"))
+    y, folds = (rows.column(c).to_numpy() for c in ("toxic", "fold"))
+    found = rows.column("found").combine_chunks()
+    doc, feature = np.repeat(np.arange(len(y)), pc.list_value_length(found)), found.flatten().to_numpy()
     least, border = best_evidence(doc, feature, y, folds, np.array([[r[c] for r in chosen] for c in ratios]), evidence)
     strong = np.array([r["ratio"] for r in chosen]) >= least
     w, intercept = fit_logistic(doc[strong[feature]], feature[strong[feature]], y, len(number))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rally.llm import pages as pages_module
 from rally.llm.pages import extract_pages
 from rally.llm.quality import document_stats, fit_trees, judge_quality
 from rally.llm.search import top_products
@@ -122,7 +123,10 @@ def test_top_products_match_brute_force(spark):
     assert top_products(table.limit(0), table, 5).count() == 0
 
 
-def test_page_texts(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_page_texts(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(pages_module, "small_side", lambda table: table)
     shared = "<p>This site keeps small files on your device for you</p>"
     rows = [
         (1, "http://a.example/1", "<nav>Menu</nav><article><h1>T &amp; U</h1><p>One <b>two</b><br>three\n four<p>five</article><div class='ad'>Buy</div><footer>x</footer>"),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from rally.llm import lines, passages
 from rally.llm.lines import remove_repeated_lines
 from rally.llm.near_duplicates import at_anchors, near_duplicate_groups, simhash, split_hot_anchors
 from rally.llm.passages import merged, remove_repeated_passages
@@ -153,3 +154,11 @@ def test_odd_tables(operator, no_docs, odd_docs):
     assert operator(no_docs).count() == 0
     got = [r.doc_id for r in operator(odd_docs).collect()]
     assert sorted(got, key=str) == ([1, 1] if operator is near_duplicate_groups else [1, 1, None])
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_lines])
+def test_same_rows_without_broadcast(docs, operator, monkeypatch):
+    want = sorted(map(tuple, operator(docs).collect()), key=str)
+    for module in (lines, passages):
+        monkeypatch.setattr(module, "small_side", lambda table: table)
+    assert sorted(map(tuple, operator(docs).collect()), key=str) == want
