@@ -203,6 +203,11 @@ def edition_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.winner_audit(_tournaments(spark, data_dir), _matches(spark, data_dir))
 
 
+def pressure_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's record when it matters: tie-breaks, deciding sets, comebacks and lost leads."""
+    return plan.pressure_records(_matches(spark, data_dir))
+
+
 def parse_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score text of every match as sets, games and tie-breaks, with how the match ended."""
     return plan.parsed_scores(_matches(spark, data_dir))

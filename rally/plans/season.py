@@ -424,9 +424,9 @@ def winner_audit(raw_tournaments: DataFrame, raw_matches: DataFrame) -> DataFram
 SET_TEXT = r"([0-9]{2}|[0-9]{4})(\([0-9]{1,3}\))?"
 
 
-def parsed_scores(raw_matches: DataFrame) -> DataFrame:
-    """How each match ended, and its sets as numbers."""
-    m = distinct_matches(raw_matches, "match_score").select("match_id", F.upper(F.trim("match_score")).alias("text"))
+def parsed_scores(raw_matches: DataFrame, *more: str) -> DataFrame:
+    """How each match ended, and its sets as numbers, with any ``more`` of the raw columns."""
+    m = distinct_matches(raw_matches, "match_score", *more).select("match_id", *more, F.upper(F.trim("match_score")).alias("text"))
     text = F.col("text")
     outcome = (
         F.when(text.isNull() | (text == ""), "missing").when(text == "W/O", "walkover")
@@ -444,7 +444,36 @@ def parsed_scores(raw_matches: DataFrame) -> DataFrame:
 
     words = F.filter(F.split("text", " +"), lambda x: ~x.isin("RET", "W/O"))
     sets = F.when(F.col("outcome").isin("completed", "retired", "walkover"), F.transform(words, one_set))
-    return m.withColumn("outcome", outcome).select("match_id", "outcome", sets.alias("sets"))
+    return m.withColumn("outcome", outcome).select("match_id", *more, "outcome", sets.alias("sets"))
+
+
+def pressure_records(raw_matches: DataFrame) -> DataFrame:
+    """Each player's tie-breaks, deciding sets, comebacks and lost leads.
+
+    A set goes to the side with more games.  Tie-breaks count in all matches that were played, the rest only in completed
+    ones.  A decider is a last set before which both sides had taken equally many, at least one each.
+    """
+    played = parsed_scores(raw_matches.where("winner_id != loser_id"), "winner_id", "loser_id").where("outcome in ('completed', 'retired')")
+
+    def taken(sets, by: str, other: str):
+        return F.filter(sets, lambda x: x[by] > x[other])
+
+    def tiebreaks(by: str, other: str):
+        return F.size(F.filter(taken("sets", by, other), lambda x: x["tiebreak"].isNotNull()))
+
+    earlier = F.slice("sets", F.lit(1), F.size("sets") - 1)
+    completed = F.col("outcome") == "completed"
+    level = F.size(taken(earlier, "won", "lost"))
+    decider = completed & (level > 0) & (level == F.size(taken(earlier, "lost", "won")))
+    turned = completed & (F.col("sets")[0]["lost"] > F.col("sets")[0]["won"])
+    none = F.lit(0)
+    counts = {  # for the winner and the loser of a match
+        "tiebreaks_won": (tiebreaks("won", "lost"), tiebreaks("lost", "won")), "tiebreaks_lost": (tiebreaks("lost", "won"), tiebreaks("won", "lost")),
+        "deciders_won": (decider.cast("int"), none), "deciders_lost": (none, decider.cast("int")),
+        "comebacks": (turned.cast("int"), none), "leads_lost": (none, turned.cast("int")),
+    }
+    sides = [F.struct(F.col(who).alias("player_id"), *[pair[side].alias(c) for c, pair in counts.items()]) for side, who in enumerate(("winner_id", "loser_id"))]
+    return played.select(F.explode(F.array(*sides)).alias("side")).select("side.*").groupBy("player_id").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 # -- major events ---------------------------------------------------------------
