@@ -6,6 +6,9 @@ outside an article are joined to one stream of words for each page, and the stre
 stand on several of its pages, as a suffix array would show them.  Suffixes that begin with the same ``STRETCH`` words are neighbours in
 that array; here Spark brings them together by these words, so a host of any size is spread over the cluster.  Blocks covered
 by such stretches are dropped, and what is unique to the page stays.
+
+Articles quote each other and share stock sentences, so inside them a repeated block is dropped only if it belongs to the site: most of
+the host's different articles hold it.  Copies of one article count once and therefore stay whole.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ from rally.llm.text import SpanHasher, Words, covered, slices
 from rally.session import checkpoint_root
 
 STRETCH = 6
+# A block of an article belongs to the site if at least so many different articles of the host hold it, and at least this share of them.
+SITE_ARTICLES, SITE_SHARE = 10, 2 / 3
 
 # Elements that never hold main text, elements that never hold anything, and elements within a line of text.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button", "select", "textarea", "svg", "dialog", "menu", "object", "title"}
@@ -98,37 +104,65 @@ def blocks_of(html: str) -> list[tuple[str, int]]:
     return parser.blocks
 
 
+def text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
 def repeated_blocks(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``repeated``, the numbers of blocks outside an article that stretches shared on the host cover."""
+    """What repeats on the host, for each ``page_id``.
+
+    ``starts`` are the first words of shared stretches outside the article; ``site`` are the numbers of the article's blocks that
+    most articles of the host hold.
+    """
+    columns = ["host", "opening", "page_id", "start", "article"]
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            streams = [" ".join(t for t, kind in blocks_of(h or "") if kind != MAIN) for h in batch.column("html").to_pylist()]
-            words = Words(pa.array(streams, pa.string()))
+            found = [blocks_of(h or "") for h in batch.column("html").to_pylist()]
+            words = Words(pa.array([" ".join(t for t, kind in blocks if kind != MAIN) for blocks in found], pa.string()))
             start = words.windows(STRETCH)
             row = words.rows()[start]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("host").take(pa.array(row)), pa.array(SpanHasher(words.hashes())(start, start + STRETCH).view(np.int64)),
-                 batch.column("page_id").take(pa.array(row)), pa.array((start - words.first[row]).astype(np.int32))],
-                names=["host", "opening", "page_id", "start"],
+                 batch.column("page_id").take(pa.array(row)), pa.array((start - words.first[row]).astype(np.int32)), pa.nulls(len(row), pa.int64())],
+                names=columns,
+            )
+            inside = []
+            for row, blocks in enumerate(found):
+                article = text_hash("\n".join(t for t, kind in blocks if kind == MAIN))
+                inside += [(row, text_hash(t), at, article) for at, (t, kind) in enumerate(blocks) if kind == MAIN and len(t.split()) >= STRETCH]
+            row, opening, at, article = zip(*inside) if inside else ([], [], [], [])
+            row = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host").take(row), pa.array(opening, pa.int64()), batch.column("page_id").take(row), pa.array(at, pa.int32()), pa.array(article, pa.int64())],
+                names=columns,
             )
 
-    table = pages.where("page_id is not null").mapInArrow(suffixes, "host string, opening long, page_id long, start int").checkpoint()
-    shared = table.groupBy("host", "opening").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b").select("host", "opening").checkpoint()
-    return table.join(shared, ["host", "opening"], "left_semi").groupBy("page_id").agg(F.collect_set("start").alias("starts"))
+    table = pages.where("page_id is not null").mapInArrow(suffixes, "host string, opening long, page_id long, start int, article long").checkpoint()
+    outside, inside = table.where("article is null"), table.where("article is not null")
+    shared = outside.groupBy("host", "opening").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b").select("host", "opening").checkpoint()
+    holding = inside.groupBy("host", "opening").agg(F.countDistinct("article").alias("n")).where(F.col("n") >= SITE_ARTICLES)
+    articles = inside.groupBy("host").agg(F.countDistinct("article").alias("articles"))
+    site = holding.join(articles, "host").where(F.col("n") >= SITE_SHARE * F.col("articles")).select("host", "opening").checkpoint()
+    again = outside.join(shared, ["host", "opening"], "left_semi").unionByName(inside.join(small_side(site), ["host", "opening"], "left_semi"))
+    return again.groupBy("page_id").agg(
+        F.collect_set(F.when(F.col("article").isNull(), F.col("start"))).alias("starts"),
+        F.collect_set(F.when(F.col("article").isNotNull(), F.col("start"))).alias("site"),
+    )
 
 
-def main_text(blocks: list[tuple[str, int]], starts: list[int]) -> tuple[str, int]:
+def main_text(blocks: list[tuple[str, int]], starts: list[int], site: list[int]) -> tuple[str, int]:
     """The page's text, and how many of its blocks repeat on the host."""
     outside = [len(t.encode().split()) if kind != MAIN else 0 for t, kind in blocks]
     shared = covered(np.array(starts, np.int64), STRETCH, max(sum(outside), max(starts, default=0) + STRETCH))
-    repeated, at = [], 0
-    for n in outside:
-        repeated.append(n > 0 and bool(shared[at : at + n].all()))
+    repeated, at = set(site), 0
+    for i, n in enumerate(outside):
+        if n and shared[at : at + n].all():
+            repeated.add(i)
         at += n
     article = any(kind == MAIN for _, kind in blocks)
-    kept = [t for (t, kind), again in zip(blocks, repeated) if kind == MAIN or (kind == OPEN and not article and not again)]
-    return "\n\n".join(kept), sum(repeated)
+    kept = [t for i, (t, kind) in enumerate(blocks) if i not in repeated and (kind == MAIN or (kind == OPEN and not article))]
+    return "\n\n".join(kept), len(repeated)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -136,7 +170,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  White space within a block becomes one space,
     blocks are joined by a blank line, and character references are decoded.  ``n_repeated`` counts the blocks outside the
-    article that also stand on other pages of the host.  A null page counts as empty and gives an empty text; repeated rows come
+    article that also stand on other pages of the host, and those inside it that most articles of the host hold.  A null page counts as empty and gives an empty text; repeated rows come
     back as often as they came; pages without a host are compared with each other.
     """
     checkpoint_root(pages.sparkSession)
@@ -146,7 +180,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            found = [main_text(blocks_of(h or ""), s or []) for h, s in zip(batch.column("html").to_pylist(), batch.column("starts").to_pylist())]
+            columns = (batch.column(c).to_pylist() for c in ("html", "starts", "site"))
+            found = [main_text(blocks_of(html or ""), starts or [], site or []) for html, starts, site in zip(*columns)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array([t for t, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())],
                 names=["page_id", "url", "text", "n_repeated"],

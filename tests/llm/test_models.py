@@ -144,3 +144,45 @@ def test_page_texts(spark, monkeypatch, broadcast):
         4: "This site keeps small files on your device for you", 5: "", 6: "", 7: "Open",
     }
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_notice_of_the_site_inside_articles(spark):
+    """A block that most different articles hold goes; one that some hold, and articles that are copies, stay."""
+    notice, quote = "We keep small files on your device for you", "It was the best of times he said again"
+
+    def page(*blocks):
+        return "<article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>"
+
+    rows = [(i, "http://a.example/x", page(f"Story {i} begins", *[quote] * (i % 2), notice)) for i in range(12)]
+    rows += [(100 + i, "http://b.example/x", page("The same long story stands on every page here", notice)) for i in range(12)]
+    rows += [(200 + i, "http://c.example/x", page(f"Story {i} begins", notice)) for i in range(9)]
+    got = {r.page_id: (r.text, r.n_repeated) for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: ("\n\n".join([f"Story {i} begins", *[quote] * (i % 2)]), 1) for i in range(12)}
+    want |= {100 + i: (f"The same long story stands on every page here\n\n{notice}", 0) for i in range(12)}
+    want |= {200 + i: (f"Story {i} begins\n\n{notice}", 0) for i in range(9)}
+    assert got == want
+
+
+def test_repeated_stretches_match_brute_force(spark):
+    """On pages without an article, a block goes if stretches of six words that other pages of the host hold cover it."""
+    rng = random.Random(12)
+    pool = [sentence(rng, rng.randint(3, 14)) for _ in range(12)]
+    pages = {i: [rng.choice(pool) if rng.random() < 0.5 else sentence(rng, rng.randint(1, 12)) for _ in range(6)] for i in range(40)}
+    rows = [(i, f"http://h{i % 3}.example/", "".join(f"<p>{b}</p>" for b in blocks)) for i, blocks in pages.items()]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+    def stretches(i):
+        words = " ".join(pages[i]).split()
+        return [tuple(words[k : k + 6]) for k in range(len(words) - 5)]
+
+    for i, blocks in pages.items():
+        others = {s for j in pages if j != i and j % 3 == i % 3 for s in stretches(j)}
+        again = {k + d for k, s in enumerate(stretches(i)) if s in others for d in range(6)}
+        kept, at = [], 0
+        for block in blocks:
+            n = len(block.split())
+            if not again.issuperset(range(at, at + n)):
+                kept.append(block)
+            at += n
+        assert got[i] == "\n\n".join(kept)
+    assert any(len(text.split("\n\n")) < 6 for text in got.values())
