@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from rally.jobs import season
-from rally.sources.raw import load
+from rally.sources.raw import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENTS, load
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -79,3 +79,22 @@ def test_top_pagerank_solves_the_equation(spark, data_dir):
 def test_world_tour_report_writes_every_table(spark, data_dir):
     report = {r.report: r["rows"] for r in season.world_tour_report(spark, data_dir).collect()}
     assert report["major_top_pagerank"] == report["major_top_winners"] == 10 and all(n > 0 for n in report.values())
+
+
+def test_matches_are_dealt_out_before_copies_are_removed(spark, data_root):
+    """Otherwise one task keeps all matches of a large part of a file in a hash table."""
+    for query in (season.season_standings, season.rematch_pairs, season.head_to_head, season.named_results):
+        plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_COL" in plan
+
+
+def test_rematches_and_names_with_copies(spark, tmp_path):
+    rows = [(1, 1, 2020, "a", "b", "Final", 1, "61 61"), (2, 1, 2020, "b", "a", "Final", 1, None), (3, 9, 2020, "b", "c", "Final", 1, "60 60"), (4, 1, 2020, None, "a", None, None, None)]
+    spark.createDataFrame(rows + rows[:2], MATCH_SCORES).write.parquet(f"{tmp_path}/match_scores.parquet")
+    spark.createDataFrame([("a", "A", "One"), ("b", "B", None)], "player_id string, first_name string, last_name string").selectExpr(
+        "*", *[f"cast(null as {kind}) as {name}" for name, kind in (c.split() for c in PLAYER_OVERVIEWS.split(", ")[3:])]
+    ).write.parquet(f"{tmp_path}/player_overviews.parquet")
+    spark.createDataFrame([(None, "Cup", 1, "X", 2020, "Clay", None, None, None)], TOURNAMENTS).write.parquet(f"{tmp_path}/tournaments.parquet")
+    assert [tuple(r) for r in season.rematch_pairs(spark, str(tmp_path)).collect()] == [("a", "b", 2, 1, 1)]
+    named = season.named_results(spark, str(tmp_path)).orderBy("match_id").collect()
+    assert [tuple(r) for r in named] == [(1, "Cup", 2020, "Final", 1, "A One", None, "61 61"), (2, "Cup", 2020, "Final", 1, None, "A One", None)]
