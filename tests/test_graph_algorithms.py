@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from rally.operators.components import connected_components
@@ -143,3 +144,21 @@ def test_empty_graph(spark):
     e = spark.createDataFrame([], "src bigint, dst bigint")
     assert pagerank(v, e).count() == 0
     assert connected_components(v, e).count() == 0
+
+
+def test_small_keyed_graphs_are_ranked_without_being_laid_out(spark):
+    rng = np.random.default_rng(3)
+    rows = sorted({(int(y), f"p{a}", f"p{b}", n) for n, (y, a, b) in enumerate(rng.integers(0, [4, 30, 30], (400, 3))) if a != b})
+    edges = spark.createDataFrame([r[:3] for r in rows] + [(1, "p1", "unknown"), (1, None, "p1")], "year int, src string, dst string")
+    vertices = spark.createDataFrame(sorted({(y, f"p{i}") for y, *_ in rows for i in range(31)}) + [(9, "alone")], "year int, id string")
+
+    def ranks(name, **more):
+        spark.sparkContext.setJobGroup(name, name)
+        found = {(r.year, r.id): r.pagerank for r in pagerank(vertices, edges, ["year"], tol=1e-9, exact=True, **more).collect()}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    (whole, jobs), (blocks, _) = ranks("whole graphs"), ranks("graphs in blocks", block_edges=20)
+    assert whole.keys() == blocks.keys() and whole[9, "alone"] == 1
+    assert all(abs(whole[v] - blocks[v]) < 1e-6 for v in whole)
+    assert jobs <= 10
