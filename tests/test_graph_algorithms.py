@@ -162,3 +162,10 @@ def test_small_keyed_graphs_are_ranked_without_being_laid_out(spark):
     assert whole.keys() == blocks.keys() and whole[9, "alone"] == 1
     assert all(abs(whole[v] - blocks[v]) < 1e-6 for v in whole)
     assert jobs <= 10
+
+
+def test_keyed_vertices_can_come_from_the_edges(spark):
+    edges = spark.createDataFrame([(1, "a", "b"), (1, "b", "a"), (2, "a", "c"), (2, "c", "a")], "year int, src string, dst string")
+    vertices = edges.select("year", edges.src.alias("id"))
+    got = {(r.year, r.id): r.pagerank for r in pagerank(vertices, edges, ["year"], tol=1e-9).collect()}
+    assert got == pytest.approx({(1, "a"): 1, (1, "b"): 1, (2, "a"): 1, (2, "c"): 1})
