@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from rally.jobs import season
+from rally.plans import season as plan
 from rally.sources.raw import MATCH_SCORES, PLAYER_OVERVIEWS, TOURNAMENTS, load
 
 
@@ -98,3 +99,10 @@ def test_rematches_and_names_with_copies(spark, tmp_path):
     assert [tuple(r) for r in season.rematch_pairs(spark, str(tmp_path)).collect()] == [("a", "b", 2, 1, 1)]
     named = season.named_results(spark, str(tmp_path)).orderBy("match_id").collect()
     assert [tuple(r) for r in named] == [(1, "Cup", 2020, "Final", 1, "A One", None, "61 61"), (2, "Cup", 2020, "Final", 1, None, "A One", None)]
+
+
+def test_more_matches_are_dealt_over_more_tasks(spark, monkeypatch):
+    raw = spark.range(3000).selectExpr("id % 2500 as match_id", "string(id % 2500 % 7) as winner_id")
+    monkeypatch.setattr(plan, "TASK_MATCHES", 100)
+    matches = plan.distinct_matches(raw, "winner_id")
+    assert matches.rdd.getNumPartitions() == 31 and matches.count() == 2500
