@@ -125,3 +125,10 @@ def test_whole_price_job(spark, data_root, tmp_path, monkeypatch):
     assert prices.where("predicted_price is null or predicted_price <= 0").isEmpty()
     metrics = spark.read.parquet(f"{tmp_path}/listing_model_metrics/*").first()
     assert 0 < metrics.test_rmse_log and 0 < metrics.test_mae_price <= metrics.test_rmse_price
+
+
+def test_listings_are_cleaned_once_to_tune_and_score(spark, data_root, monkeypatch):
+    monkeypatch.setattr(pm, "GRID", {"maxIter": (1,), "maxDepth": (2,), "stepSize": (0.1,)})
+    found, threshold = [], jobs.plan.threshold_value
+    monkeypatch.setattr(jobs.plan, "threshold_value", lambda raw: found.append(threshold(raw)) or found[-1])
+    assert jobs.score_listings(spark, f"{data_root}/sf0.001").count() and len(found) == 1
